@@ -151,3 +151,47 @@ mart_product_popularity AS (
 def with_ctes(*ctes: str, select: str) -> str:
     """Join CTE definitions and a final SELECT into one statement."""
     return "WITH " + ",".join(ctes) + "\n" + select
+
+
+UUID = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+
+
+def iso_event_time(x: str) -> str:
+    """ISO time text to a UTC timestamp truncated to milliseconds; NULL otherwise."""
+    millis = f"CAST(rpad(substr(regexp_extract({x}, '{ISO}', 4), 1, 3), 3, '0') AS INTEGER)"
+    return (f"(CASE WHEN regexp_full_match({x}, '{ISO}') THEN {_iso_local(x)} - {_iso_offset(x)} "
+            f"+ to_milliseconds({millis}) END)")
+
+
+def _text(vb: str, key: str) -> str:
+    """A JSON field as text: strings as they are, other values as JSON, NULL if absent or null."""
+    return (f"(CASE WHEN json_type({vb}, '$.{key}') = 'VARCHAR' THEN json_extract_string({vb}, '$.{key}') "
+            f"WHEN json_type({vb}, '$.{key}') NOT IN ('NULL') THEN CAST(json_extract({vb}, '$.{key}') AS VARCHAR) END)")
+
+
+DECODED_LINES_CTE = f"""
+dl_valid AS (
+  SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body ELSE 'null' END AS vb FROM event_lines),
+dl_fields AS (
+  SELECT *, json_type(vb) = 'OBJECT' AS is_obj, {_text('vb', 'event_id')} AS id_s,
+         {_text('vb', 'event_ts')} AS ts_s FROM dl_valid),
+decoded_lines AS (
+  SELECT *, CASE WHEN NOT is_obj THEN 'bad_json'
+                 WHEN id_s IS NULL OR id_s = '' THEN 'missing_event_id'
+                 WHEN NOT regexp_full_match(id_s, '{UUID}') THEN 'bad_event_id'
+                 WHEN ts_s IS NULL OR ts_s = '' THEN 'missing_event_ts'
+                 WHEN {iso_event_time('ts_s')} IS NULL THEN 'bad_event_ts' END AS reason
+  FROM dl_fields)"""
+
+
+def accepted_lines_select(ingest_fallback: str, source_default: str) -> str:
+    body_ingest = iso_event_time(_text('vb', 'ingest_ts'))
+    body_source = f"(CASE WHEN json_type(vb, '$.ingest_source') = 'VARCHAR' THEN json_extract_string(vb, '$.ingest_source') END)"
+    return f"""
+SELECT lower(id_s) AS event_id, {iso_event_time('ts_s')} AS event_ts,
+       coalesce({_text('vb', 'event_name')}, '') AS event_name, {_text('vb', 'user_id')} AS user_id,
+       {_text('vb', 'session_id')} AS session_id, coalesce({_text('vb', 'properties')}, '') AS properties,
+       coalesce({body_ingest}, {ingest_fallback}) AS ingest_ts,
+       CASE WHEN coalesce({body_source}, '') <> '' THEN {body_source} ELSE '{source_default}' END AS ingest_source,
+       {_text('vb', '_raw')} AS _raw
+FROM decoded_lines WHERE reason IS NULL"""
