@@ -22,7 +22,7 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,7 +81,7 @@ class Table:
         return self._latest_version()
 
     # -- writing ----------------------------------------------------------
-    def _write_folder(self, df: DataFrame, partition_by: str | None,
+    def _write_folder(self, df: DataFrame, partition_by: str | Column | None,
                       sort_within: Iterable[str] | None) -> dict[str, str]:
         """Write df to a fresh folder; returns {partition value or '': folder}."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
@@ -89,7 +89,8 @@ class Table:
             out = df.sortWithinPartitions(*sort_within) if sort_within else df
             out.write.mode("errorifexists").parquet(folder)
             return {"": folder}
-        out = df.withColumn(_PART, F.col(partition_by).cast("string"))
+        key = F.col(partition_by) if isinstance(partition_by, str) else partition_by
+        out = df.withColumn(_PART, key.cast("string"))
         order = [_PART, *(sort_within or [])]
         # Range partitioning on (partition, sort keys) gives balanced tasks even
         # when one partition value is huge, and files that do not overlap.
@@ -103,13 +104,12 @@ class Table:
                 entries[value] = f"{folder}/{name}"
         return entries
 
-    def replace(self, df: DataFrame, partition_by: str | None = None,
+    def replace(self, df: DataFrame, partition_by: str | Column | None = None,
                 sort_within: Iterable[str] | None = None) -> int:
         entries = self._write_folder(df, partition_by, sort_within)
-        return self._publish({"schema": df.schema.jsonValue(), "partition_by": partition_by,
-                              "entries": entries})
+        return self._publish({"schema": df.schema.jsonValue(), "entries": entries})
 
-    def replace_partitions(self, df: DataFrame, values: Iterable[str], partition_by: str,
+    def replace_partitions(self, df: DataFrame, values: Iterable[str], partition_by: str | Column,
                            sort_within: Iterable[str] | None = None) -> int:
         """Replace the listed partition values (as text) with the rows of df.
 
@@ -117,29 +117,32 @@ class Table:
         their folders.
         """
         current = self.manifest() or {"entries": {}}
-        entries = {k: v for k, v in current["entries"].items() if k not in set(values)}
+        values = set(values)
+        entries = {k: v for k, v in current["entries"].items() if k not in values}
         entries.update(self._write_folder(df, partition_by, sort_within))
-        return self._publish({"schema": df.schema.jsonValue(), "partition_by": partition_by,
-                              "entries": entries})
+        return self._publish({"schema": df.schema.jsonValue(), "entries": entries})
 
-    def append(self, df: DataFrame, tag: str, partition_by: str | None = None,
+    def append(self, df: DataFrame, tag: str, partition_by: str | Column | None = None,
                sort_within: Iterable[str] | None = None) -> int:
         current = self.manifest() or {"entries": {}}
         entries = {k: v for k, v in current["entries"].items() if not k.startswith(f"{tag}/")}
         for value, folder in self._write_folder(df, partition_by, sort_within).items():
             entries[f"{tag}/{value}"] = folder
-        return self._publish({"schema": df.schema.jsonValue(), "partition_by": partition_by,
-                              "entries": entries})
+        return self._publish({"schema": df.schema.jsonValue(), "entries": entries})
 
     # -- reading ----------------------------------------------------------
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current version; with ``partitions``, only those partition
+        values are read (pruning happens before any file is opened)."""
         manifest = self.manifest()
         if manifest is None:
             if schema is None:
                 raise FileNotFoundError(f"table {self.path} has no version")
             return self.spark.createDataFrame([], schema)
         stored = StructType.fromJson(manifest["schema"])
-        folders = list(manifest["entries"].values())
+        wanted = None if partitions is None else set(partitions)
+        folders = [folder for key, folder in manifest["entries"].items()
+                   if wanted is None or key.split("/")[-1] in wanted]
         if not folders:
             return self.spark.createDataFrame([], stored)
         return self.spark.read.schema(stored).parquet(*folders)
