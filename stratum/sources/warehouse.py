@@ -131,9 +131,11 @@ class Table:
         return self._publish({"schema": df.schema.jsonValue(), "entries": entries})
 
     # -- reading ----------------------------------------------------------
-    def read(self, schema: StructType | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, schema: StructType | None = None, partitions: Iterable[str] | None = None,
+             tags: Iterable[str] | None = None) -> DataFrame:
         """The current version; with ``partitions``, only those partition
-        values are read (pruning happens before any file is opened)."""
+        values are read (pruning happens before any file is opened); with
+        ``tags``, only the loads appended under those tags."""
         manifest = self.manifest()
         if manifest is None:
             if schema is None:
@@ -141,8 +143,10 @@ class Table:
             return self.spark.createDataFrame([], schema)
         stored = StructType.fromJson(manifest["schema"])
         wanted = None if partitions is None else set(partitions)
+        loads = None if tags is None else {f"{t}/" for t in tags}
         folders = [folder for key, folder in manifest["entries"].items()
-                   if wanted is None or key.split("/")[-1] in wanted]
+                   if (wanted is None or key.split("/")[-1] in wanted)
+                   and (loads is None or any(key.startswith(t) for t in loads))]
         if not folders:
             return self.spark.createDataFrame([], stored)
         return self.spark.read.schema(stored).parquet(*folders)
