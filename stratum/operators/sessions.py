@@ -25,8 +25,11 @@ def gap_sessions(events: DataFrame, user: str = "user_id", ts: str = "event_ts",
     """
     gap_us = gap_minutes * 60 * 1_000_000
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    rows = events.select(F.col(user).alias("u"), F.col(ts).alias("t"), micros.alias("us")) \
-        .withColumn("b", F.floor(F.col("us") / (bucket_minutes * 60 * 1_000_000)))
+    # Sessions depend only on the distinct event times of a user, so equal
+    # times collapse first (with their row count); no ties remain to order.
+    rows = (events.select(F.col(user).alias("u"), F.col(ts).alias("t"), micros.alias("us"))
+            .groupBy("u", "us").agg(F.min("t").alias("t"), F.count(F.lit(1)).alias("n"))
+            .withColumn("b", F.floor(F.col("us") / (bucket_minutes * 60 * 1_000_000))))
 
     in_bucket = Window.partitionBy("u", "b").orderBy("us")
     along_user = Window.partitionBy("u").orderBy("b")
@@ -45,4 +48,4 @@ def gap_sessions(events: DataFrame, user: str = "user_id", ts: str = "event_ts",
         .withColumn("session_index", (F.col("offset") + F.col("local_index")).cast("int"))
     return (indexed.groupBy(F.col("u").alias(user), "session_index")
             .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),
-                 F.count(F.lit(1)).alias("events")))
+                 F.sum("n").alias("events")))
