@@ -22,6 +22,7 @@ from stratum import schemas
 from stratum.operators.dedupe import latest_row
 from stratum.functions.parse import month_key, parse_id
 from stratum.plans import gold, silver
+from stratum.plans.sql_fragments import FCT_EVENTS_CTE, MART_FUNNEL_CTE, with_ctes
 from stratum.session import new_run_folder
 from stratum.sources.tables import event_log, order_loads
 from stratum.sources.warehouse import Table, Warehouse
@@ -204,3 +205,23 @@ SELECT CAST(year(event_ts) * 100 + month(event_ts) AS INTEGER) AS month_key, cou
        count(DISTINCT lower(event_id)) AS distinct_events, min(event_ts) AS min_event_ts,
        max(event_ts) AS max_event_ts
 FROM event_log GROUP BY 1"""
+
+
+def _funnel_over(source: str, name: str) -> str:
+    events = FCT_EVENTS_CTE.replace("FROM event_log", f"FROM {source}")
+    for cte in ("fe_rows", "fe_win", "fe_user", "fe_session", "fct_events"):
+        events = events.replace(cte, f"{cte}_{name}")
+    return events + "," + MART_FUNNEL_CTE.replace("mart_funnel_daily", f"funnel_{name}").replace(
+        "FROM fct_events", f"FROM fct_events_{name}")
+
+
+LATE_EVENT_RESTATEMENT_SQL = with_ctes(
+    "early_log AS (SELECT * FROM event_log WHERE ingest_ts < TIMESTAMP '2026-05-01 00:00:00')",
+    _funnel_over("early_log", "early"), _funnel_over("event_log", "final"), select="""
+SELECT coalesce(o.event_date, n.event_date) AS event_date, coalesce(o.event_name, n.event_name) AS event_name,
+       coalesce(o.sessions, 0) AS old_sessions, coalesce(o.users, 0) AS old_users,
+       coalesce(o.event_count, 0) AS old_event_count, coalesce(n.sessions, 0) AS sessions,
+       coalesce(n.users, 0) AS users, coalesce(n.event_count, 0) AS event_count
+FROM funnel_early o FULL OUTER JOIN funnel_final n ON o.event_date = n.event_date AND o.event_name = n.event_name
+WHERE coalesce(o.sessions, 0) <> coalesce(n.sessions, 0) OR coalesce(o.users, 0) <> coalesce(n.users, 0)
+   OR coalesce(o.event_count, 0) <> coalesce(n.event_count, 0)""")
