@@ -36,22 +36,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and a checksum of them; equal only for equal sets of edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (column ``node``) with the least node of its component.
 
-    ``edges`` has string columns ``a`` and ``b``; ``nodes`` has ``node`` and
-    may include isolated nodes.  Returns (node, component).
+    ``edges`` has columns ``a`` and ``b`` of the same type as ``node``;
+    ``nodes`` may include isolated nodes.  Returns (node, component).  Rounds
+    go on until the edges no longer change.
     """
     current = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if nxt.count() == current.count() and nxt.exceptAll(current).limit(1).count() == 0:
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, now = now, _fingerprint(current)
     labels = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return (nodes.select("node").distinct().join(labels, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
