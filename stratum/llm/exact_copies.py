@@ -5,11 +5,10 @@ row than the next: texts of equal length, then of equal length and opening,
 then of equal SHA-256 over the whole text.  Only texts that still have a
 possible partner are hashed whole.
 
-A step tells the next which rows survive through a table of bits, one bit
-per hashed key that occurs more than once.  The table has at most
-``SURVIVOR_BITS / 64`` rows whatever the size of the corpus, so it is always
-broadcast and texts never move.  Two keys that share a bit only make a text
-be hashed for nothing; groups are formed on the full hash alone.
+A step tells the next which rows survive through a table of bits whose size
+does not depend on the corpus, so it is broadcast and texts never move.  Two
+keys that share a bit only make a text be hashed for nothing; groups are
+formed on the full hash alone.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import table
+from stratum.llm.bits import with_membership
 
-SURVIVOR_BITS = 1 << 23
 OPENING_CHARS = 128
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -32,26 +31,10 @@ def fold_ascii(text: Column) -> Column:
         F.translate(text, _UPPER, _LOWER))
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SURVIVOR_BITS))
-
-
-def _repeated(keys: DataFrame, name: str) -> DataFrame:
-    """Bits of the keys (column ``key``) that occur more than once, 64 to a row."""
-    return (keys.where(F.col("key").isNotNull()).groupBy("key").count().where(F.col("count") > 1)
-            .select(_slot(F.col("key")).alias("slot"))
-            .groupBy(F.shiftright("slot", 6).alias(f"{name}_word"))
-            .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias(f"{name}_bits")))
-
-
 def _with_survival(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """``rows`` with a boolean ``name``: whether the key may occur more than once."""
-    bits = _repeated(rows.select(F.col(key).alias("key")), name)
-    slot = _slot(F.col(key))
-    joined = rows.join(F.broadcast(bits), F.shiftright(slot, 6) == F.col(f"{name}_word"), "left")
-    survives = F.getbit(F.col(f"{name}_bits"), F.pmod(slot, F.lit(64)).cast("int")) == 1
-    return (joined.withColumn(name, F.col(key).isNotNull() & F.coalesce(survives, F.lit(False)))
-            .drop(f"{name}_word", f"{name}_bits"))
+    """``rows`` with a boolean ``name``: whether the value of ``key`` may occur more than once."""
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return with_membership(rows, key, repeated, name)
 
 
 def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -5,7 +5,7 @@ each shares at least four fifths of its own shingles with the other.  The join
 narrows the corpus down with that bound and loses no link:
 
 1. Documents with more than a fifth of shingles that occur in no other text
-   drop out.  Half of all hash values are enough to tell that of nearly all.
+   drop out.  Two fifths of all hash values are enough to tell that of most.
 2. The rest are counted in full.  Of two linked documents' shingles, rarest
    first, the leading fifth must share one; documents that do form clusters.
 3. Within a cluster, each document searches the inverted lists of its
@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm import scan, table
-from stratum.llm.bits import bit_table, may_hold
+from stratum.llm.bits import with_membership
 from stratum.operators.components import components
 from stratum.session import shared_root
 
 SHINGLE = 5
 PERCENT = 80
-SAMPLED = np.uint64(1 << 63)  # hash values below this are counted in the first step
+SAMPLED = np.uint64(2 * (1 << 64) // 5)  # hash values below this are counted in the first step
 BLOCK_SHINGLES = 2_000_000
 PROBE_COST = 0.02  # of a long list, against merging it; the tuning constant of DivideSkip
 
@@ -86,30 +86,16 @@ def _emit_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  pa.array(np.bincount(row, minlength=n))], ["doc_id", "text_key", "n_shingles"])
 
 
-def _doc_bits(ids: np.ndarray) -> np.ndarray:
-    return scan.mix(ids.astype(np.int64).view(np.uint64))
-
-
-def _id_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array(_doc_bits(batch.column(0).to_numpy()).view(np.int64))], ["key"])
-
-
-def _emit_sets(wanted):
-    """The whole shingle sets of documents that may be wanted."""
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(may_hold(wanted.value, _doc_bits(ids))))
-            for part in scan.slices(batch.column("text")):
-                keys, row = _distinct(*_shingles(scan.words(part, fold=True)))
-                n = len(part.bounds) - 1
-                ends = np.searchsorted(row, np.arange(n + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(part.first, n),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))],
-                    ["doc_id", "shingles"])
-    return emit
+        for part in scan.slices(batch.column("text")):
+            keys, row = _distinct(*_shingles(scan.words(part, fold=True)))
+            n = len(part.bounds) - 1
+            ends = np.searchsorted(row, np.arange(n + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(part.first, n),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))],
+                ["doc_id", "shingles"])
 
 
 class InvertedLists:
@@ -185,9 +171,8 @@ def _candidates(texts: DataFrame, profiles: DataFrame) -> DataFrame:
     kept = (first.join(alone, "text_key", "left")
             .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles"))
             .where("doc_id IS NOT NULL").select("doc_id", "n_shingles").checkpoint())
-    wanted = bit_table(kept.select("doc_id").mapInArrow(_id_keys, "key LONG"))
-    return (texts.where("doc_id IS NOT NULL").mapInArrow(_emit_sets(wanted), "doc_id LONG, shingles ARRAY<LONG>")
-            .join(kept, "doc_id").checkpoint())
+    wanted = with_membership(texts, "doc_id", kept.select("doc_id"), "wanted").where("wanted").select("doc_id", "text")
+    return wanted.mapInArrow(_emit_sets, "doc_id LONG, shingles ARRAY<LONG>").join(kept, "doc_id").checkpoint()
 
 
 def _leading_shared(sets: DataFrame) -> DataFrame:

@@ -5,15 +5,15 @@ length it is enough to know which suffixes share a bucket, and buckets are
 refined as in Schuermann and Stoye's bucket-pointer refinement (2007): a
 bucket of suffixes with a common start is split by the buckets of the same
 suffixes at a later offset.  Starting from single bytes, every step reuses the
-buckets of the one before, and nine steps reach 400 bytes.  Bucket pointers
+buckets of the one before, and ten steps reach 400 bytes.  Bucket pointers
 are 64-bit hashes of such pairs, so each task refines its own texts and
 buckets still agree across the corpus.
 
 Only few suffixes need to be compared across the corpus.  Each string of 400
-bytes is represented by the first 200-byte string within it whose bucket is
+bytes is represented by the first 300-byte string within it whose bucket is
 smallest.  Neighbouring strings mostly share theirs, which makes them a unit:
 
-1. Units whose 200-byte bucket occurs once hold no repeats.  Nearly all end
+1. Units whose 300-byte bucket occurs once hold no repeats.  Nearly all end
    here.
 2. Units that agree in full with another are repeated throughout.
 3. The remaining units, at the edges of repeats, are compared string by string.
@@ -35,11 +35,11 @@ from stratum.llm.bits import bit_table, may_hold
 from stratum.session import shared_root
 
 LENGTH = 400
-ANCHOR = 200
+ANCHOR = 300
 SLICE_BYTES = 1 << 17  # keeps the arrays of a slice within a core's cache
 # New length, length of the buckets it is made of, and the offset of the later one.
 REFINEMENTS = ((2, 1, 1), (4, 2, 2), (8, 4, 4), (16, 8, 8), (32, 16, 16), (64, 32, 32), (128, 64, 64),
-               (ANCHOR, 128, ANCHOR - 128), (LENGTH, ANCHOR, LENGTH - ANCHOR))
+               (256, 128, 128), (ANCHOR, 256, ANCHOR - 256), (LENGTH, ANCHOR, LENGTH - ANCHOR))
 _FIRST = np.random.default_rng(40_013).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LATER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -55,7 +55,7 @@ def _pair(first: np.ndarray, later: np.ndarray) -> np.ndarray:
 
 
 def buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the strings of 200 and of 400 bytes at every position of ``data``."""
+    """Buckets of the strings of 300 and of 400 bytes at every position of ``data``."""
     before, known = None, _FIRST[data]
     for length, _, offset in REFINEMENTS:
         n = max(0, len(data) - length + 1)
@@ -97,7 +97,7 @@ class Units:
         whole = last >= first
         self.first, self.last, self.row = first[whole], last[whole], row[whole]
         self.anchor = short[chosen[self.first]] if n else short[:0]
-        # A run has at most 201 starts, so its first and last string overlap and cover it.
+        # A run has at most 101 starts, so its first and last string overlap and cover it.
         self.whole = scan.mix(_pair(self.strings[self.first], self.strings[self.last])
                               + (self.last - self.first).astype(np.uint64))
 
@@ -110,30 +110,29 @@ def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [pa.array(units.anchor.view(np.int64)), pa.array(units.whole.view(np.int64))], ["anchor", "whole"])
 
 
-def _emit_units(shared):
-    """Units whose anchor may occur elsewhere."""
+def _emit_repeated_units(repeated):
+    """Place of every unit that may occur elsewhere as a whole."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in scan.slices(batch.column("text"), SLICE_BYTES):
                 units = Units(part)
-                k = np.flatnonzero(may_hold(shared.value, units.anchor))
+                k = np.flatnonzero(may_hold(repeated.value, units.whole))
                 row = units.row[k]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(units.anchor[k].view(np.int64)), pa.array(units.whole[k].view(np.int64)),
-                     batch.column("doc_id").take(pa.array(part.first + row)),
+                    [pa.array(units.whole[k].view(np.int64)), batch.column("doc_id").take(pa.array(part.first + row)),
                      pa.array((units.first[k] - part.bounds[row]).astype(np.int32)),
                      pa.array((units.last[k] - part.bounds[row]).astype(np.int32))],
-                    ["anchor", "whole", "doc_id", "first", "last"])
+                    ["whole", "doc_id", "first", "last"])
     return emit
 
 
-def _emit_strings(mixed):
-    """Every single string of the units whose anchor may have partly equal surroundings."""
+def _emit_strings(keys, by: str):
+    """Bucket and place of every string of the units whose ``by`` ("anchor" or "whole") may be in a bit table."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in scan.slices(batch.column("text"), SLICE_BYTES):
                 units = Units(part)
-                k = np.flatnonzero(may_hold(mixed.value, units.anchor))
+                k = np.flatnonzero(may_hold(keys.value, getattr(units, by)))
                 lengths = units.last[k] - units.first[k] + 1
                 at = np.arange(lengths.sum()) + np.repeat(units.first[k] - np.cumsum(lengths) + lengths, lengths)
                 row = np.repeat(units.row[k], lengths)
@@ -146,17 +145,26 @@ def _emit_strings(mixed):
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """(doc_id, first, last): start positions of strings of 400 bytes that also start anywhere else."""
-    anchors = (texts.mapInArrow(_emit_anchors, "anchor LONG, whole LONG").groupBy("anchor")
-               .agg(F.count(F.lit(1)).alias("units"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-               .where("units > 1").select("anchor", (F.col("low") < F.col("high")).alias("mixed")).checkpoint())
-    shared = bit_table(anchors.select(F.col("anchor").alias("key")))
-    mixed = bit_table(anchors.where("mixed").select(F.col("anchor").alias("key")))
-    units = texts.mapInArrow(_emit_units(shared), "anchor LONG, whole LONG, doc_id LONG, first INT, last INT")
-    equal = units.groupBy("whole").agg(F.count(F.lit(1)).alias("units")).where("units > 1").select("whole")
-    strings = texts.mapInArrow(_emit_strings(mixed), "string LONG, doc_id LONG, first INT")
-    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    return (units.join(equal, "whole").select("doc_id", "first", "last")
-            .union(strings.join(again, "string").select("doc_id", "first", F.col("first").alias("last"))))
+    units = (texts.mapInArrow(_emit_anchors, "anchor LONG, whole LONG").groupBy("anchor", "whole")
+             .agg(F.count(F.lit(1)).alias("units")))
+    shared = units.groupBy("anchor").agg(F.sum("units").alias("all")).where(F.col("all") > 1)
+    units = units.join(shared, "anchor").select("anchor", "whole", "units").checkpoint()
+    repeated, edges = units.where("units > 1").select("whole"), units.where("units = 1")
+
+    def places(emit, keys: DataFrame, column: str, *parameters: str) -> DataFrame:
+        return texts.mapInArrow(emit(bit_table(keys.select(F.col(column).alias("key"))), *parameters), SCHEMAS[emit])
+
+    throughout = places(_emit_repeated_units, repeated, "whole").join(repeated, "whole")
+    # Strings at the edges of repeats are looked up among all strings around the same anchors.
+    again = (places(_emit_strings, edges, "anchor", "anchor").groupBy("string").agg(F.count(F.lit(1)).alias("places"))
+             .where("places > 1").select("string"))
+    at_edges = places(_emit_strings, edges, "whole", "whole").join(again, "string")
+    return (throughout.select("doc_id", "first", "last")
+            .union(at_edges.select("doc_id", "first", F.col("first").alias("last"))))
+
+
+SCHEMAS = {_emit_repeated_units: "whole LONG, doc_id LONG, first INT, last INT",
+           _emit_strings: "string LONG, doc_id LONG, first INT"}
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +199,7 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     texts = table.texts(documents, id_column, text_column)
     found = repeated_strings(texts).groupBy("doc_id").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    return (texts.join(found, "doc_id", "left").select("doc_id", "text", "firsts", "lasts")
+    return (table.with_findings(texts, found).select("doc_id", "text", "firsts", "lasts")
             .mapInArrow(_cut, "doc_id LONG, n_bytes LONG, n_removed LONG, n_spans LONG, kept BINARY"))
 
 

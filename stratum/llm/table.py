@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.bits import with_membership
+from stratum.session import shared_root
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the corpus folder, whole."""
@@ -24,10 +27,25 @@ def texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
                             F.coalesce(F.col(text_column), F.lit("")).alias("text"), *carry)
 
 
+def with_findings(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``texts`` left-joined with ``found`` on doc_id; texts without findings are not shuffled.
+
+    ``found`` has one row per doc_id and is written first, since it is read twice.
+    """
+    found = found.checkpoint()
+    flagged = with_membership(texts, "doc_id", found.select("doc_id"), "__found")
+    some = flagged.where("__found").drop("__found").join(found, "doc_id", "left")
+    return some.unionByName(flagged.where("NOT __found").drop("__found"), allowMissingColumns=True)
+
+
 def without(documents: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``documents`` whose id is not in ``ids`` (one column), columns unchanged.
 
-    Rows with a null id are kept, since no decision can name them.
+    Rows with a null id are kept, since no decision can name them.  Only rows
+    that may have to go are shuffled.
     """
-    gone = ids.toDF("__gone")
-    return documents.join(gone, documents[id_column] == gone["__gone"], "left_anti")
+    shared_root(documents.sparkSession)
+    gone = ids.toDF("__gone").checkpoint()
+    flagged = with_membership(documents, id_column, gone, "__named")
+    named = flagged.where("__named").join(gone, F.col(id_column) == gone["__gone"], "left_anti")
+    return flagged.where("NOT __named").union(named).drop("__named")
