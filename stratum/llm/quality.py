@@ -168,7 +168,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     empty passage.  Repeated rows stay repeated.
     """
     known = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    model = train(sample(known, labels, "quality", FOLDS, HELD_OUT, sample_rows))
+    model = train(sample(known, labels, "quality", FOLDS, HELD_OUT, (sample_rows, sample_rows)))
     return table.texts(documents, id_column, text_column).mapInArrow(_scorer(model), "doc_id LONG, score DOUBLE")
 
 

@@ -13,6 +13,7 @@ that occur in toxic documents and hardly ever in others.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -25,9 +26,11 @@ from stratum.llm import table
 from stratum.llm.labelled import fold_of, sample
 
 FOLDS, HELD_OUT = 4, 2
-SAMPLE_ROWS = 2_500
-STEM_LENGTHS = (4, 5, 6, 7)
-LEAST_DOCUMENTS, LEAST_PRECISION = 5, 0.95
+SAMPLE_ROWS = (9_000, 1_500)  # clean and toxic documents
+STEM_LENGTHS = (4, 5, 6)
+LEAST_PRECISION = 0.95
+# A form counts only if the odds against so many toxic documents being a coincidence are above e^14 to 1.
+LEAST_EVIDENCE = 14.0
 THRESHOLD = 0.3
 
 # Seed vocabulary of the transducers.
@@ -107,19 +110,26 @@ def learn_insults(labelled: DataFrame) -> tuple[dict[str, float], dict[str, floa
 
     ``labelled`` has text and label.  A stem must hold for more than one word; of a
     stem and its longer forms only the shortest that is precise enough is
-    kept, and a word only where no stem covers it.
+    kept, and a word only where no stem covers it.  Copies of one toxic text
+    are not taken for evidence: a form must follow many different words.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0)))
+    toxic, every = labelled.agg(F.sum("label"), F.count(F.lit(1))).first()
+    if not toxic or toxic == every:
+        return {}, {}
+    least = math.ceil(LEAST_EVIDENCE / math.log(every / toxic))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0))
+    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
     forms = F.array(F.concat("word", F.lit(" ")),
                     *(F.when(F.length("word") > n, F.left("word", F.lit(n))) for n in STEM_LENGTHS))
-    counts = (labelled.select("doc_id", "label", F.explode(words).alias("word"))
-              .select("doc_id", "label", "word", F.explode(forms).alias("form")).where("form IS NOT NULL")
-              .groupBy("form", "doc_id").agg(F.first("label").alias("label"), F.min("word").alias("a"),
-                                             F.max("word").alias("b"))
+    counts = (labelled.select("doc_id", "label", F.inline(pairs).alias("word", "before")).where("word IS NOT NULL")
+              .select("doc_id", "label", "word", "before", F.explode(forms).alias("form")).where("form IS NOT NULL")
+              .groupBy("form", "doc_id").agg(F.max("label").alias("label"), F.min("word").alias("a"),
+                                             F.max("word").alias("b"), F.min("before").alias("before"))
               .groupBy("form").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all"),
+                                   F.size(F.collect_set("before")).alias("contexts"),
                                    (F.min("a") < F.max("b")).alias("several"))
               .withColumn("weight", F.col("toxic") / (F.col("all") + 1))
-              .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_PRECISION * F.col("all"))
+              .where((F.least("toxic", "contexts") >= least) & (F.col("toxic") >= LEAST_PRECISION * F.col("all"))
                      & (F.col("several") | F.col("form").endswith(" "))))
     found = {row.form: row.weight for row in counts.collect()}
     stems: dict[str, float] = {}
@@ -143,11 +153,11 @@ def _scorer(grammar_words):
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
-                   text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                   text_column: str = "text", sample_rows: tuple[int, int] = SAMPLE_ROWS) -> DataFrame:
     """(doc_id, score, toxic_clauses) of every document; scores of 0.3 or more count as toxic.
 
-    The vocabulary is learned from at most ``sample_rows`` labelled documents
-    of each label (``labels``: doc_id, toxic) outside the held-out fold.  With
+    The vocabulary is learned from labelled documents (``labels``: doc_id,
+    toxic) outside the held-out fold, at most ``sample_rows`` clean and toxic ones.  With
     no labels the seed words alone decide.  Null and empty texts score 0.
     Repeated rows stay repeated.
     """
