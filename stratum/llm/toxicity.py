@@ -26,7 +26,7 @@ from stratum.llm import table
 from stratum.llm.labelled import fold_of, sample
 
 FOLDS, HELD_OUT = 4, 2
-SAMPLE_ROWS = (9_000, 1_500)  # clean and toxic documents
+SAMPLE_ROWS = (6_000, 1_500)  # clean and toxic documents
 STEM_LENGTHS = (4, 5, 6)
 LEAST_PRECISION = 0.95
 # A form counts only if the odds against so many toxic documents being a coincidence are above e^14 to 1.
