@@ -69,12 +69,17 @@ def merge_event_batch_into(events_table: Table, funnel_table: Table | None, bron
     Only the partitions of affected days are rewritten; the funnel table (if
     given) is rebuilt for those days only.  The set of affected days is small
     (bounded by the calendar span), so it is the one thing collected.
+
+    Affected are the days of all bronze versions of the touched events, not
+    the days they have in silver: when a run stops after the silver commit,
+    its replay then still rebuilds the day that an event has left.
     """
     existing = events_table.read(schemas.FCT_EVENTS)
     touched = touched_ids(batch)
     recomputed = recompute_events(bronze, touched).checkpoint()
-    old_touched = existing.join(touched, "event_id", "left_semi")
-    days_df = old_touched.select(_event_date().alias("d")).union(recomputed.select(_event_date().alias("d")))
+    versions = bronze.join(touched.withColumnRenamed("event_id", "_id"), F.lower(bronze["event_id"]) == F.col("_id"),
+                           "left_semi")
+    days_df = versions.select(_event_date().alias("d")).union(recomputed.select(_event_date().alias("d")))
     days = sorted(r.d for r in days_df.distinct().collect() if r.d is not None)
     keys = [str(d) for d in days]
     day_filter = _event_date().isin(days)

@@ -23,7 +23,8 @@ from stratum.functions.parse import strip_unicode
 # One field: a double-quoted text ("" is a quote) or anything up to a comma,
 # starting at the line start or right after a comma.  The start is a
 # lookbehind so that an empty first field does not swallow the next comma.
-FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the matcher's stack flat however long a field is.
+FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:

@@ -39,11 +39,13 @@ class StreamSettings:
 
     ``available_now`` processes what is there and stops (tests, backfills);
     otherwise the query triggers every ``interval``, and a trigger that is
-    missed while a batch runs is not caught up.
+    missed while a batch runs is not caught up.  ``max_files_per_trigger``
+    bounds one micro-batch, not the rate of the feed: keep it well above the
+    number of files that land within an interval.
     """
 
     checkpoint: str
-    max_files_per_trigger: int = 1
+    max_files_per_trigger: int = 1000
     available_now: bool = False
     interval: str = DEFAULT_INTERVAL
 

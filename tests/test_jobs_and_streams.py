@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratum import schemas
-from stratum.plans import behaviour, jobs, models, silver
+from stratum.plans import behaviour, incremental, jobs, models, silver
 from stratum.sources.event_lines import decode_stream_lines
 from stratum.sources.tables import Bronze, event_lines, event_log
 from stratum.sources.warehouse import Warehouse
@@ -112,7 +113,7 @@ def test_running_counts_equal_batch_counts(spark, sf001, scratch):
     assert rows(warehouse.read("gold", "stream_bronze_counts")) == rows(expected)
 
 
-def test_purchase_model_beats_chance_on_held_out_sessions(spark):
+def test_purchase_model_beats_chance(spark):
     # Made-up sessions for the test: buyers add to cart and view more.
     rng = random.Random(1)
     base = dt.datetime(2026, 3, 1)
@@ -167,3 +168,55 @@ def test_plans_stay_in_the_jvm_and_limit_windows_early(spark, sf001):
     assert "WindowGroupLimit" in orders_plan
     scan = models.mart_sales_daily_from(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "load_id" not in scan.split("ReadSchema:")[1].split("\n")[0] if "ReadSchema:" in scan else True
+
+
+def line(number: int, event_ts: str) -> tuple:
+    body = ('{"event_id": "00000000-0000-4000-8000-%012d", "event_ts": "%s", "event_name": "page_view"}'
+            % (number, event_ts))  # made up for the test
+    return number, "landing/a.jsonl", number, dt.datetime(2026, 3, 2), body
+
+
+def test_event_time_windows_drop_late_lines_only(spark, scratch):
+    schema = "line_id LONG, file_name STRING, line_no LONG, received_at TIMESTAMP_NTZ, body STRING"
+    files = [[line(1, "2026-03-01T10:10:00Z"), line(2, "2026-03-01T15:00:00Z")],
+             [line(3, "2026-03-01T10:20:00Z"), line(4, "2026-03-01T14:30:00Z")],
+             [line(5, "2026-03-01T10:40:00Z"), line(6, "2026-03-01T15:30:00Z")]]
+    for rows_of_file in files:  # one after another: a file stream reads by modification time
+        spark.createDataFrame(rows_of_file, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    settings = ingest.StreamSettings(checkpoint=f"{scratch}/ck", max_files_per_trigger=1, available_now=True)
+    ingest.run_to_end(ingest.event_time_window_stream(spark, f"{scratch}/landing", warehouse, settings))
+    found = {r.window_start.hour: r.events for r in warehouse.read("gold", "event_time_windows").collect()}
+    # The limit of 13:00, set by line 2, applies to the third file at the latest: line 5 goes, all others but 3 count.
+    assert found[14] == 1 and found[15] == 2 and found[10] in (1, 2)
+
+
+def test_a_replay_repairs_the_funnel_after_a_stop_between_commits(spark, sf001, scratch):
+    columns = "event_id STRING, event_ts TIMESTAMP_NTZ, event_name STRING, user_id STRING, session_id STRING, " \
+              "properties STRING, ingest_ts TIMESTAMP_NTZ, ingest_source STRING, _raw STRING"
+    event = lambda key, day, landed: (key, dt.datetime(2026, 3, day), "page_view", "u1", "s1", "{}",
+                                      dt.datetime(2026, 3, landed), "seed", None)
+    early = spark.createDataFrame([event("a", 1, 3), event("b", 1, 3)], columns)
+    batch = spark.createDataFrame([event("a", 2, 4)], columns)  # the event moves to the next day
+    bronze = early.unionByName(batch)
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    silver_table, funnel = warehouse.table("silver", "fct_events"), warehouse.table("gold", "mart_funnel_daily")
+    incremental.merge_event_batch_into(silver_table, funnel, early, early)
+
+    class Stopped:
+        def replace_partitions(self, *args, **kwargs):
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.merge_event_batch_into(silver_table, Stopped(), bronze, batch)
+    incremental.merge_event_batch_into(silver_table, funnel, bronze, batch)
+    assert {r.event_date.day: r.event_count for r in funnel.read().collect()} == {1: 1, 2: 1}
+
+
+def test_user_segments_take_revenue_that_is_no_number(spark):
+    rows_ = [(f"u{u}", f"s{u}", "purchase", dt.datetime(2026, 3, 1, u), value)
+             for u, value in enumerate([float("nan"), float("inf"), 5.0, 900.0, 1.0, 2.0])]
+    events = spark.createDataFrame(rows_, "user_id string, session_id string, event_name string, "
+                                          "event_ts timestamp_ntz, revenue double")
+    found = {r.user_id: r.revenue for r in behaviour.user_segments(events, k=2).collect()}
+    assert found["u0"] == found["u1"] == 0 and found["u3"] == 900

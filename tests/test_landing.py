@@ -5,10 +5,12 @@ from __future__ import annotations
 import csv
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from stratum.plans import jobs
 from stratum.plans.landing import customer_feed, order_feed
 from stratum.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
-from stratum.sources.csv_feed import land_feed
+from stratum.sources.csv_feed import land_feed, split_fields
 from stratum.sources.tables import feed_lines
 
 ARRIVED = dt.datetime(2026, 5, 16, 2, 0)
@@ -97,3 +99,9 @@ def test_every_line_is_accepted_or_rejected_once(spark, sf001):
     accepted = codec.accepted_events(decoded, lines["received_at"], "nifi_http").count()
     rejected = codec.rejected_lines(decoded).select("line_id").distinct().count()
     assert accepted + rejected == lines.count()
+
+
+def test_very_long_fields_are_split(spark):
+    long = 'a,""b' * 40_000
+    fields = spark.createDataFrame([(f'1,"{long}",{"x" * 100_000}',)], "line STRING").select(split_fields(F.col("line")))
+    assert fields.first()[0] == ["1", long.replace('""', '"'), "x" * 100_000]
