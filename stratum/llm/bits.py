@@ -15,6 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.steps import gather
+
 TABLE_BITS = 27  # 2^27 bits: 16 MB
 COLUMN_BITS = 1 << 23  # at most 131,072 rows of 64 bits each
 
@@ -26,8 +28,8 @@ def bit_table(keys: DataFrame, bits: int = TABLE_BITS) -> Broadcast:
     2^(bits - 6) words are gathered.
     """
     slot = F.shiftrightunsigned(F.col("key"), 64 - bits)
-    words = (keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).cast("int").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits"))).toArrow()
+    words = gather(keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).cast("int").alias("word"))
+                   .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")))
     table = np.zeros(1 << (bits - 6), dtype=np.uint64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return keys.sparkSession.sparkContext.broadcast(table)

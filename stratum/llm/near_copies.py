@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from stratum.llm import scan, table
 from stratum.llm.bits import with_membership
+from stratum.llm.steps import freeing_shuffles, settle
 from stratum.operators.components import components
-from stratum.session import shared_root
 
 SHINGLE = 5
 PERCENT = 80
@@ -168,11 +168,12 @@ def _candidates(texts: DataFrame, profiles: DataFrame) -> DataFrame:
              .where("text_key = last").groupBy("text_key").agg(F.count(F.lit(1)).alias("alone")))
     first = profiles.where("n_shingles > 0").groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    kept = (first.join(alone, "text_key", "left")
-            .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles"))
-            .where("doc_id IS NOT NULL").select("doc_id", "n_shingles").checkpoint())
+    kept = settle(
+        first.join(alone, "text_key", "left")
+        .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles"))
+        .where("doc_id IS NOT NULL").select("doc_id", "n_shingles"))
     wanted = with_membership(texts, "doc_id", kept.select("doc_id"), "wanted").where("wanted").select("doc_id", "text")
-    return wanted.mapInArrow(_emit_sets, "doc_id LONG, shingles ARRAY<LONG>").join(kept, "doc_id").checkpoint()
+    return settle(wanted.mapInArrow(_emit_sets, "doc_id LONG, shingles ARRAY<LONG>").join(kept, "doc_id"))
 
 
 def _leading_shared(sets: DataFrame) -> DataFrame:
@@ -189,12 +190,19 @@ def _leading_shared(sets: DataFrame) -> DataFrame:
             .where("place <= lead").select("doc_id", "key"))
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """(node, component) for every document that has a link (a, b)."""
+    links = settle(links)
+    with freeing_shuffles(links.sparkSession):
+        return components(links.select(F.explode(F.array("a", "b")).alias("node")), links)
+
+
 def _links(sets: DataFrame) -> DataFrame:
     """(a, b) for enough links to connect every group of near copies."""
     leading = _leading_shared(sets)
     hubs = leading.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     spokes = leading.join(hubs, "key").select(F.col("doc_id").alias("a"), "b").distinct()
-    clusters = components(spokes.select(F.explode(F.array("a", "b")).alias("node")), spokes)
+    clusters = _groups(spokes)
     members = sets.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id")
     blocks = (members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
               .select("component", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
@@ -216,11 +224,9 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     none and stand alone.  Repeated rows stay repeated.  A row without an id
     joins the group of equal texts and has a null component if none has an id.
     """
-    shared_root(documents.sparkSession)
     texts = table.texts(documents, id_column, text_column)
-    profiles = texts.mapInArrow(_emit_profiles, "doc_id LONG, text_key LONG, n_shingles LONG").checkpoint()
-    links = _links(_candidates(texts, profiles)).checkpoint()
-    groups = components(links.select(F.explode(F.array("a", "b")).alias("node")), links)
+    profiles = settle(texts.mapInArrow(_emit_profiles, "doc_id LONG, text_key LONG, n_shingles LONG"))
+    groups = _groups(_links(_candidates(texts, profiles)))
     firsts = profiles.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("node"))
     firsts = firsts.join(groups, "node", "left").select("text_key", F.coalesce("component", "node").alias("component_id"))
     worded = profiles.where("n_shingles > 0").join(firsts, "text_key")

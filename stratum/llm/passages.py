@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from stratum.llm import scan, table
 from stratum.llm.bits import bit_table, may_hold
-from stratum.session import shared_root
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
@@ -112,7 +111,6 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id",
     one document stays, as do passages of rows that repeat an id.  Rows
     without an id keep their text whole and are never a source of repeats.
     """
-    shared_root(documents.sparkSession)
     starts = (repeated_windows(documents, id_column, text_column).groupBy("doc_id")
               .agg(F.collect_set("start").alias("starts")))
     texts = table.texts(documents, id_column, text_column)

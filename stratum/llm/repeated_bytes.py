@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm import scan, table
 from stratum.llm.bits import bit_table, may_hold
-from stratum.session import shared_root
+from stratum.llm.steps import settle
 
 LENGTH = 400
 ANCHOR = 300
@@ -148,7 +148,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     units = (texts.mapInArrow(_emit_anchors, "anchor LONG, whole LONG").groupBy("anchor", "whole")
              .agg(F.count(F.lit(1)).alias("units")))
     shared = units.groupBy("anchor").agg(F.sum("units").alias("all")).where(F.col("all") > 1)
-    units = units.join(shared, "anchor").select("anchor", "whole", "units").checkpoint()
+    units = settle(units.join(shared, "anchor").select("anchor", "whole", "units"))
     repeated, edges = units.where("units > 1").select("whole"), units.where("units = 1")
 
     def places(emit, keys: DataFrame, column: str, *parameters: str) -> DataFrame:
@@ -195,7 +195,6 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     Rows that repeat an id must have distinct ids to be cut rightly; with equal
     texts they are.
     """
-    shared_root(documents.sparkSession)
     texts = table.texts(documents, id_column, text_column)
     found = repeated_strings(texts).groupBy("doc_id").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.bits import with_membership
-from stratum.session import shared_root
+from stratum.llm.steps import settle
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def with_findings(texts: DataFrame, found: DataFrame) -> DataFrame:
 
     ``found`` has one row per doc_id and is written first, since it is read twice.
     """
-    found = found.checkpoint()
+    found = settle(found)
     flagged = with_membership(texts, "doc_id", found.select("doc_id"), "__found")
     some = flagged.where("__found").drop("__found").join(found, "doc_id", "left")
     return some.unionByName(flagged.where("NOT __found").drop("__found"), allowMissingColumns=True)
@@ -44,8 +44,7 @@ def without(documents: DataFrame, ids: DataFrame, id_column: str = "doc_id") ->
     Rows with a null id are kept, since no decision can name them.  Only rows
     that may have to go are shuffled.
     """
-    shared_root(documents.sparkSession)
-    gone = ids.toDF("__gone").checkpoint()
+    gone = settle(ids.toDF("__gone"))
     flagged = with_membership(documents, id_column, gone, "__named")
     named = flagged.where("__named").join(gone, F.col(id_column) == gone["__gone"], "left_anti")
     return flagged.where("NOT __named").union(named).drop("__named")
