@@ -65,11 +65,3 @@ def number_field(obj: Column, key: str) -> Column:
         F.when(is_number(value), F.variant_get(value, "$", "double"))
         .when(kind(value) == "STRING", parse_double(F.variant_get(value, "$", "string"))),
         F.lit(0.0))
-
-
-def text_field(obj: Column, key: str) -> Column:
-    """The value of ``key`` as text: strings as they are, other values as
-    compact JSON text; NULL when absent or JSON null."""
-    value = field(obj, key)
-    return F.when(kind(value) == "STRING", F.variant_get(value, "$", "string")) \
-        .when(value.isNotNull() & (kind(value) != "VOID"), F.to_json(value))

@@ -42,13 +42,6 @@ def recompute_events(bronze: DataFrame, touched: DataFrame) -> DataFrame:
     return silver.fct_events(rows)
 
 
-def merge_events(existing: DataFrame, bronze: DataFrame, batch: DataFrame) -> DataFrame:
-    """The deduplicated table after merging ``batch`` (already part of ``bronze``)."""
-    touched = touched_ids(batch)
-    kept = existing.join(touched, "event_id", "left_anti")
-    return kept.unionByName(recompute_events(bronze, touched))
-
-
 def _event_date():
     return F.to_date("event_ts")
 
@@ -74,7 +67,6 @@ def merge_event_batch_into(events_table: Table, funnel_table: Table | None, bron
     the days they have in silver: when a run stops after the silver commit,
     its replay then still rebuilds the day that an event has left.
     """
-    existing = events_table.read(schemas.FCT_EVENTS)
     touched = touched_ids(batch)
     recomputed = recompute_events(bronze, touched).checkpoint()
     versions = bronze.join(touched.withColumnRenamed("event_id", "_id"), F.lower(bronze["event_id"]) == F.col("_id"),
@@ -82,16 +74,14 @@ def merge_event_batch_into(events_table: Table, funnel_table: Table | None, bron
     days_df = versions.select(_event_date().alias("d")).union(recomputed.select(_event_date().alias("d")))
     days = sorted(r.d for r in days_df.distinct().collect() if r.d is not None)
     keys = [str(d) for d in days]
-    day_filter = _event_date().isin(days)
-    before_funnel = gold.mart_funnel_daily(existing.where(day_filter)) if days else None
-    rows = (existing.where(day_filter).join(touched, "event_id", "left_anti")
-            .unionByName(recomputed.where(day_filter))).checkpoint()
+    existing = events_table.read(schemas.FCT_EVENTS, partitions=keys)
+    rows = (existing.join(touched, "event_id", "left_anti")
+            .unionByName(recomputed.where(_event_date().isin(days)))).checkpoint()
     events_table.replace_partitions(rows, keys, partition_by=_event_date(), sort_within=EVENT_SORT)
     after_funnel = gold.mart_funnel_daily(rows)
     if funnel_table is not None:
         funnel_table.replace_partitions(after_funnel, keys, partition_by=F.col("event_date"))
-    empty = after_funnel.limit(0)
-    return FunnelChange(days, before_funnel if before_funnel is not None else empty, after_funnel)
+    return FunnelChange(days, gold.mart_funnel_daily(existing), after_funnel)
 
 
 def _split(spark: SparkSession, folder: str, cutoff: dt.datetime):
@@ -176,6 +166,15 @@ def write_bronze_events(events: DataFrame, table: Table) -> None:
     table.replace(events, partition_by=month_key("event_ts"), sort_within=EVENT_SORT)
 
 
+def append_events(table: Table, rows: DataFrame, load: str) -> DataFrame:
+    """Append rows to bronze events and return them as stored; other rows stay untouched.
+
+    Appending a load of the same name again replaces what it had appended.
+    """
+    table.append(rows, load, partition_by=month_key("event_ts"), sort_within=EVENT_SORT)
+    return table.read(schemas.EVENT_LOG, tags=[load])
+
+
 def month_report(events: DataFrame) -> DataFrame:
     return (events.groupBy(month_key("event_ts").alias("month_key"))
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(F.lower("event_id")).alias("distinct_events"),

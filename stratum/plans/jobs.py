@@ -21,9 +21,10 @@ from stratum.plans.checks import GOLD_ASSERTIONS, SILVER_ASSERTIONS, run_asserti
 from stratum.plans.landing import customer_feed, order_feed
 from stratum.session import configure, new_run_folder
 from stratum.sources.tables import Bronze
-from stratum.sources.warehouse import Warehouse
+from stratum.sources.warehouse import Table, Warehouse
 
-REPORT_ORDER = [f"{t}.{c}.{k}" for t, c, k in SILVER_ASSERTIONS + GOLD_ASSERTIONS]
+# Tables that incremental merges update day by day are laid out by day.
+DAY_COLUMN = {"fct_events": "event_ts", "mart_funnel_daily": "event_date"}
 
 # Which silver table each mart reads.
 MART_INPUTS = {
@@ -52,6 +53,11 @@ def _status_report(rows: list[tuple], spark: SparkSession) -> DataFrame:
                                        "failures bigint, status string")
 
 
+def _replace(table: Table, name: str, rows: DataFrame) -> None:
+    day = DAY_COLUMN.get(name)
+    table.replace(rows, partition_by=F.to_date(day) if day else None)
+
+
 def refresh(spark: SparkSession, bronze: Bronze, warehouse: Warehouse) -> RunResult:
     """Rebuild silver and gold from all bronze rows, checking as it goes.
 
@@ -69,7 +75,7 @@ def refresh(spark: SparkSession, bronze: Bronze, warehouse: Warehouse) -> RunRes
     written = {}
     for name, (df, schema) in silver_tables.items():
         table = warehouse.table("silver", name)
-        table.replace(df)
+        _replace(table, name, df)
         written[name] = table.read(schema)
 
     failures = {(r.table_name, r.column_name, r.check_name): r.failures
@@ -86,7 +92,7 @@ def refresh(spark: SparkSession, bronze: Bronze, warehouse: Warehouse) -> RunRes
         if MART_INPUTS[name] in failed_tables:
             continue
         table = warehouse.table("gold", name)
-        table.replace(build())
+        _replace(table, name, build())
         built[name] = table.read()
     gold_checks = [a for a in GOLD_ASSERTIONS if a[0] in built]
     if gold_checks:

@@ -6,11 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratum.plans.incremental import append_events
 from stratum.plans.sql_fragments import DECODED_LINES_CTE, accepted_lines_select, with_ctes
 from stratum.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
+from stratum.session import new_run_folder
 from stratum.sources import csv_feed, event_lines
 from stratum.sources.tables import event_lines as read_event_lines
 from stratum.sources.tables import feed_lines as read_feed_lines
+from stratum.sources.warehouse import Warehouse
 
 CUSTOMER_FEED_FOLDER = "feeds/customers"
 ORDER_FEED_FOLDER = "feeds/orders"
@@ -23,8 +26,10 @@ def event_rejects_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_event_lines_from(spark: SparkSession, folder: str,
                             ingest_time: dt.datetime = dt.datetime(2026, 6, 1), source: str = "seed") -> DataFrame:
-    """All accepted lines decoded at once, missing ingest fields from the caller."""
-    return event_lines.decode_backfill_lines(read_event_lines(spark, folder), ingest_time, source)
+    """All accepted lines decoded at once, missing ingest fields from the caller, and appended to bronze events."""
+    bronze = Warehouse(spark, new_run_folder(spark, "append-events")).table("bronze", "events")
+    return append_events(bronze, event_lines.decode_backfill_lines(read_event_lines(spark, folder), ingest_time, source),
+                         "backfill")
 
 
 def customer_feed(spark: SparkSession, folder: str, **kwargs) -> csv_feed.Landing:

@@ -17,6 +17,7 @@ from stratum.plans import silver
 from stratum.plans.sql_fragments import DIM_CUSTOMER_CTE, FCT_EVENTS_CTE, FCT_ORDERS_CTE, with_ctes
 from stratum.sources.tables import customer_loads, event_log, order_loads
 
+FUNNEL_STEPS = ("page_view", "product_view", "add_to_cart", "purchase")
 
 
 def _is_purchase() -> F.Column:
@@ -190,29 +191,23 @@ def ordered_funnel_daily(events: DataFrame) -> DataFrame:
     """Sessions reaching page view -> product view -> cart -> purchase in time order.
 
     Each step is the earliest event of its name at or after the previous
-    step: a min-aggregate per session joined to the next step's rows.  Every
-    event row is shuffled once, for the step it belongs to; the per-session
-    side has one row per session, so a hot session is split by adaptive skew
-    handling rather than held in one task.
+    step.  All steps look at the rows of one session, so the events are read
+    and shuffled once.
     """
-    steps = events.where(F.col("session_id").isNotNull()).select("session_id", "event_name", "event_ts")
-
-    def step_rows(name: str) -> DataFrame:
-        return steps.where(F.col("event_name") == name).select("session_id", "event_ts")
-
-    reached = step_rows("page_view").groupBy("session_id").agg(F.min("event_ts").alias("t1"))
-    previous = "t1"
-    for i, name in ((2, "product_view"), (3, "add_to_cart"), (4, "purchase")):
-        nxt = (reached.select("session_id", previous).join(step_rows(name), "session_id")
-               .where(F.col("event_ts") >= F.col(previous))
-               .groupBy("session_id").agg(F.min("event_ts").alias(f"t{i}")))
-        reached = reached.join(nxt, "session_id", "left")
-        previous = f"t{i}"
-    return (reached.groupBy(F.to_date("t1").alias("event_date"))
+    session = Window.partitionBy("session_id")
+    reached = (events.where(F.col("session_id").isNotNull() & F.col("event_name").isin(*FUNNEL_STEPS))
+               .select("session_id", "event_name", "event_ts"))
+    in_turn = F.lit(True)
+    for name in FUNNEL_STEPS:
+        step = F.when((F.col("event_name") == name) & in_turn, F.col("event_ts"))
+        reached = reached.withColumn(f"{name}_at", F.min(step).over(session))
+        in_turn = F.col("event_ts") >= F.col(f"{name}_at")
+    times = [f"{name}_at" for name in FUNNEL_STEPS]
+    sessions = (reached.where(F.col(times[0]).isNotNull()).groupBy("session_id")
+                .agg(*(F.first(at).alias(at) for at in times)))
+    return (sessions.groupBy(F.to_date(times[0]).alias("event_date"))
             .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.count("t2").alias("reached_product_view"),
-                 F.count("t3").alias("reached_add_to_cart"),
-                 F.count("t4").alias("reached_purchase")))
+                 *(F.count(f"{name}_at").alias(f"reached_{name}") for name in FUNNEL_STEPS[1:])))
 
 
 # --- bronze monitoring ----------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions import json as J
-from stratum.functions.parse import is_uuid, iso_event_time, month_key
+from stratum.functions.parse import is_uuid, iso_event_time
 from stratum.schemas import schema
 
 BRONZE_EVENT_COLUMNS = ("event_id", "event_ts", "event_name", "user_id", "session_id", "properties",
@@ -40,10 +40,15 @@ def with_decoded(lines: DataFrame, body: str = "body") -> DataFrame:
     for its field texts.  ``reason`` is NULL for an accepted line, else the
     first failure among bad_json, missing_event_id, bad_event_id,
     missing_event_ts and bad_event_ts.
+
+    The decoded values pass through a one-element array, which a later filter
+    on ``reason`` cannot be pushed across; it would repeat the parsing for
+    every condition it tests.
     """
     text = F.col(body)
-    decoded = (lines.withColumn("_v", F.when(J.is_json_object(text), F.try_parse_json(text)))
-               .withColumn("_f", F.from_json(text, _BODY_FIELDS)))
+    decoded = lines.select("*", F.inline(F.array(F.struct(
+        F.when(J.is_json_object(text), F.try_parse_json(text)).alias("_v"),
+        F.from_json(text, _BODY_FIELDS).alias("_f")))))
     event_id, event_ts = F.col("_f.event_id"), F.col("_f.event_ts")
     reason = (F.when(F.col("_v").isNull(), F.lit("bad_json"))
               .when(_missing(event_id), F.lit("missing_event_id"))
@@ -92,7 +97,3 @@ def decode_backfill_lines(lines: DataFrame, ingest_time: dt.datetime = dt.dateti
                           source: str = "seed") -> DataFrame:
     """Accepted rows of a backfill: missing ingest fields take the caller's values."""
     return accepted_events(with_decoded(lines), F.lit(ingest_time).cast("timestamp_ntz"), source)
-
-
-def with_month_key(events: DataFrame) -> DataFrame:
-    return events.withColumn("month_key", month_key("event_ts"))
