@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum import schemas
+from stratum.functions.parse import month_key
 from stratum.plans import gold, silver
 from stratum.plans.checks import GOLD_ASSERTIONS, SILVER_ASSERTIONS, run_assertions
-from stratum.plans.landing import customer_feed, order_feed
+from stratum.plans.landing import CUSTOMER_FEED_FOLDER, ORDER_FEED_FOLDER, customer_feed, order_feed
 from stratum.session import configure, new_run_folder
+from stratum.sources import csv_feed
 from stratum.sources.tables import Bronze
 from stratum.sources.warehouse import Table, Warehouse
 
@@ -141,13 +143,13 @@ def run_batch(spark: SparkSession, feed_lines_folder: str, bronze: Bronze, wareh
     report = spark.createDataFrame(file_rows, files.schema)
     loaded = {r.feed for r in file_rows if r.status == "loaded"}
 
-    snapshots = {"customers": (bronze.customers, "customers_raw", schemas.CUSTOMER_LOADS),
-                 "orders": (bronze.orders, "orders_raw", schemas.ORDER_LOADS)}
+    snapshots = {"customers": (bronze.customers, "customers_raw", schemas.CUSTOMER_LOADS, "customer_id"),
+                 "orders": (bronze.orders, "orders_raw", schemas.ORDER_LOADS, "order_id")}
     current = {}
-    for feed, (previous, name, schema) in snapshots.items():
+    for feed, (previous, name, schema, key) in snapshots.items():
         table = warehouse.table("bronze", name)
         if feed in loaded:
-            table.replace(landings[feed].rows)
+            table.replace(landings[feed].rows, partition_by=month_key("loaded_at"), sort_within=("load_id", key))
             current[feed] = table.read(schema)
         else:
             current[feed] = table.read(schema) if table.exists() else previous
@@ -155,6 +157,25 @@ def run_batch(spark: SparkSession, feed_lines_folder: str, bronze: Bronze, wareh
     return BatchResult(report, refresh(spark, new_bronze, warehouse))
 
 
+def create_bronze(spark: SparkSession, warehouse: Warehouse) -> Bronze:
+    """The bronze tables of a warehouse; missing ones are created empty, others stay as they are."""
+    tables = {"events": schemas.EVENT_LOG, "customers_raw": schemas.CUSTOMER_LOADS, "orders_raw": schemas.ORDER_LOADS}
+    for name, schema in tables.items():
+        if not warehouse.table("bronze", name).exists():
+            warehouse.table("bronze", name).replace(spark.createDataFrame([], schema))
+    return Bronze(*(warehouse.read("bronze", name) for name in tables))
+
+
+def load_csv_files(spark: SparkSession, customers: str, orders: str, warehouse: Warehouse,
+                   loaded_at: dt.datetime) -> BatchResult:
+    """Load folders of customer and order CSV files, then build and check silver and gold."""
+    configure(spark)
+    staged = new_run_folder(spark, "csv-files")
+    (csv_feed.read_files(spark, customers, CUSTOMER_FEED_FOLDER)
+     .unionByName(csv_feed.read_files(spark, orders, ORDER_FEED_FOLDER)).write.parquet(f"{staged}/feed_lines.parquet"))
+    return run_batch(spark, staged, create_bronze(spark, warehouse), warehouse, loaded_at)
+
+
 def batch_csv_to_gold_from(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, new_run_folder(spark, "batch"))
     return run_batch(spark, folder, Bronze.load(spark, folder), warehouse).files

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.parse import strip_unicode
@@ -27,6 +27,21 @@ from stratum.functions.parse import strip_unicode
 FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
+def read_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """The lines of all CSV files below ``path``, as feed lines of ``folder``.
+
+    A large file is read in blocks.  ``line_no`` puts the header first, which
+    is all that landing needs, but does not count lines.  It depends on how
+    the read is split, so write the lines to a table before using them twice.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    later_block = F.when(F.col("_metadata.file_block_start") > 0, F.lit(1 << 60)).otherwise(F.lit(0))
+    return lines.select(F.concat(F.lit(folder + "/"), F.col("_metadata.file_path")).alias("file_name"),
+                        (F.monotonically_increasing_id() + later_block).alias("line_no"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+                        F.col("value").alias("line"))
+
+
 def split_fields(line: Column) -> Column:
     """The raw fields of one CSV line (without its newline), quotes removed."""
     raw = F.regexp_extract_all(line, F.lit(FIELD), 1)

@@ -15,6 +15,7 @@ aggregation, whose state is checkpointed with the query.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -56,6 +57,17 @@ def read_files(spark: SparkSession, landing: str, schema, settings: StreamSettin
             .parquet(landing))
 
 
+def read_json_lines(spark: SparkSession, landing: str, received_at: dt.datetime, settings: StreamSettings) -> DataFrame:
+    """Raw event lines of text files with one JSON object a line; such lines have no numbers."""
+    configure(spark)
+    text = (spark.readStream.option("maxFilesPerTrigger", settings.max_files_per_trigger).option("lineSep", "\n")
+            .text(landing))
+    number = F.lit(None).cast("bigint")
+    return text.select(number.alias("line_id"), F.col("_metadata.file_path").alias("file_name"),
+                       number.alias("line_no"), F.lit(received_at).cast("timestamp_ntz").alias("received_at"),
+                       F.col("value").alias("body"))
+
+
 def _start(writer, settings: StreamSettings, name: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{settings.checkpoint}/{name}")
     writer = writer.trigger(availableNow=True) if settings.available_now \
@@ -114,27 +126,45 @@ def stream_silver_events(spark: SparkSession, landing: str, warehouse: Warehouse
     return _start(source.writeStream.foreachBatch(handle), settings, "silver")
 
 
+def _refresh_from_bronze(warehouse: Warehouse, batch_id: int) -> None:
+    """Update fct_events, mart_funnel_daily (affected days only) and
+    mart_product_popularity with the bronze rows of one micro-batch."""
+    bronze, events = _bronze_events(warehouse), warehouse.table("silver", "fct_events")
+    merge_event_batch_into(events, warehouse.table("gold", "mart_funnel_daily"), bronze.read(schemas.EVENT_LOG),
+                           bronze.read(schemas.EVENT_LOG, tags=[_tag(batch_id)]))
+    warehouse.table("gold", "mart_product_popularity").replace(
+        gold.mart_product_popularity(events.read(schemas.FCT_EVENTS)))
+
+
 def refresh_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
                    settings: StreamSettings) -> StreamingQuery:
     """Bronze event rows arrive as files; every trigger appends them and
-    updates fct_events, mart_funnel_daily (affected days only) and
-    mart_product_popularity from everything committed so far.  No lateness
-    limit: a late version moves its event to its new day."""
+    brings silver and the event marts up to date.  No lateness limit: a late
+    version moves its event to its new day."""
     source = read_files(spark, landing, schemas.EVENT_LOG, settings)
-    events = warehouse.table("silver", "fct_events")
-    funnel = warehouse.table("gold", "mart_funnel_daily")
-    products = warehouse.table("gold", "mart_product_popularity")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bronze = _bronze_events(warehouse)
-        _append_bronze(bronze, batch, batch_id)
-        merge_event_batch_into(events, funnel, bronze.read(schemas.EVENT_LOG),
-                               bronze.read(schemas.EVENT_LOG, tags=[_tag(batch_id)]))
-        products.replace(gold.mart_product_popularity(events.read(schemas.FCT_EVENTS)))
+        _append_bronze(_bronze_events(warehouse), batch, batch_id)
+        _refresh_from_bronze(warehouse, batch_id)
 
     return _start(source.writeStream.foreachBatch(handle), settings, "refresh")
 
 
+def event_files_stream(spark: SparkSession, landing: str, warehouse: Warehouse, settings: StreamSettings,
+                       ingest_time: dt.datetime) -> StreamingQuery:
+    """JSON-lines event files arrive in a folder; every trigger lands them in
+    bronze or the quarantine and brings silver and the event marts up to date.
+    Events without an ingest time of their own take ``ingest_time``, so that
+    a replay gives the same rows."""
+    source = read_json_lines(spark, landing, ingest_time, settings)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, warehouse)
+        _refresh_from_bronze(warehouse, batch_id)
+
+    return _start(source.writeStream.foreachBatch(handle), settings, "event-files")
+
+
 def _replace_each_batch(table: Table) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.replace(batch)
