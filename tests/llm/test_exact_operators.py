@@ -188,6 +188,17 @@ def test_license_notices(spark):
     assert {r.doc_id: r.word for r in found if r.license == "MIT"} == {1: 3, 6: 3000}
 
 
+def test_short_and_further_license_notices(spark):
+    rows = [(1, "Some text. All rights reserved."), (2, "Photo: CC BY 4.0"), (3, "shared as CC BY-SA 4.0, see below"),
+            (4, "Released under CC0"), (5, licenses.NOTICES["ISC"][0]), (6, licenses.NOTICES["EPL-2.0"][0]),
+            (7, licenses.NOTICES["Unlicense"][0]), (8, "all of the rights were reserved by 4 people"), (9, "CC BY-NC 4.0")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "All-rights-reserved"), (2, "CC-BY-4.0"), (3, "CC-BY-SA-4.0"), (4, "CC0-1.0"), (5, "ISC"), (6, "EPL-2.0"),
+        (7, "Unlicense"), (9, "CC-BY-NC-4.0")]
+    assert {r.doc_id: r.word for r in found}[1] == 2
+
+
 def test_shards_are_even_and_stay_when_one_leaves():
     names = [f"s{k}" for k in range(20)]
     full, less = sharding.fill_slots(names, 5003), sharding.fill_slots(names[:-1], 5003)
