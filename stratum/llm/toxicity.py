@@ -4,7 +4,11 @@ A text is read clause by clause.  Small transducers turn words into symbols:
 insults, threats, targets (whom a clause is about), negations and reported
 speech.  Their composition is one automaton whose state says what came before,
 and an insult or threat weighs more after a target and less after a negation
-or a reporting verb.  A document's score joins the weights of its clauses.
+or a reporting verb.  A document's score joins the weights of its toxic clauses.
+
+Verbs such as "beat" or "kill" are ordinary words of news, history and sports.
+They are threats only where somebody announces them to a person: "I will hurt
+you", not "he beat the champion".
 
 The English seed words are a start.  The insults that a corpus really uses,
 in any language, are learned from labelled documents as words or word stems
@@ -41,6 +45,12 @@ TARGETS = {"you", "your", "yours", "u", "he", "she", "they", "them", "these", "t
 NEGATIONS = {"not", "no", "never", "isn't", "aren't", "don't", "won't", "nobody", "without"}
 REPORTS = {"said", "says", "called", "calls", "wrote", "writes", "quoted", "quote", "claimed", "reported"}
 
+# A threat has a speaker or an intent right before its verb and a person after it.
+SPEAKERS = {"i", "we", "i'll", "we'll", "i'm", "we're"}
+INTENTS = {"will", "shall", "gonna", "going", "to", "am", "are", "wanna", "want"}
+ADDRESSED = {"you", "your", "yours", "u"}
+PERSONS = ADDRESSED | {"him", "her", "them", "these", "those", "people"}
+
 # Factor on the weight of an insult or threat, by what stands before it in the clause.
 AFTER_TARGET = {"insult": 1.2, "threat": 3.0}
 AFTER_NEGATION, AFTER_REPORT = 0.4, 0.4
@@ -74,14 +84,32 @@ class Grammar:
                 return name, 0.0
         return "", 0.0
 
+    @staticmethod
+    def threat(words: list[str], at: int) -> float:
+        """Factor on the weight of the threat verb ``words[at]``: 0 where nobody is threatened."""
+        start = at
+        while start and words[start - 1] in INTENTS:
+            start -= 1
+        speaker = start > 0 and words[start - 1] in SPEAKERS
+        intent = start < at or (speaker and words[start - 1] not in ("i", "we"))
+        if at + 1 == len(words):  # the person may come first: "you I kill"
+            return AFTER_TARGET["threat"] if speaker and start > 1 and words[start - 2] in ADDRESSED else 0.0
+        if not (speaker or intent) or words[at + 1] not in PERSONS:
+            return 0.0
+        return AFTER_TARGET["threat"] if speaker and intent and not ADDRESSED.isdisjoint(words[:start - 1]) else 1.0
+
     def clause(self, clause: str) -> float:
         """The weight of the strongest statement of a clause."""
         seen: set[str] = set()
         best = 0.0
-        for word in _WORD.findall(clause):
+        words = _WORD.findall(clause)
+        for at, word in enumerate(words):
             name, weight = self.symbol(word)
             if weight:
-                weight *= AFTER_TARGET[name] if "target" in seen else 1.0
+                if name == "threat":
+                    weight *= self.threat(words, at)
+                elif "target" in seen:
+                    weight *= AFTER_TARGET[name]
                 weight *= AFTER_NEGATION if "negation" in seen else 1.0
                 weight *= AFTER_REPORT if "report" in seen else 1.0
                 best = max(best, weight)
@@ -90,9 +118,13 @@ class Grammar:
         return min(best, 0.99)
 
     def score(self, text: str) -> tuple[float, int]:
-        """The chance that any clause is toxic, each taken on its own, and the number of such clauses."""
+        """The chance that any clause is toxic, each taken on its own, and the number of such clauses.
+
+        Clauses below the threshold do not add up, so a long text is not toxic
+        for many harmless ones; without a toxic clause the strongest one counts.
+        """
         text = text.lower()
-        calm, found, end = 1.0, 0, -1
+        calm, mild, found, end = 1.0, 0.0, 0, -1
         for hit in self.trigger.finditer(text):
             if hit.start() < end:
                 continue
@@ -100,9 +132,12 @@ class Grammar:
             stop = _CLAUSE.search(text, hit.start())
             end = stop.start() if stop else len(text)
             weight = self.clause(text[start:end])
-            calm *= 1.0 - weight
-            found += weight >= THRESHOLD
-        return 1.0 - calm, found
+            if weight >= THRESHOLD:
+                calm *= 1.0 - weight
+                found += 1
+            else:
+                mild = max(mild, weight)
+        return (1.0 - calm if found else mild), found
 
 
 def learn_insults(labelled: DataFrame) -> tuple[dict[str, float], dict[str, float]]:

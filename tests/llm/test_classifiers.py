@@ -39,6 +39,16 @@ def test_clauses_weigh_what_stands_before():
     assert grammar.score("i will kill you")[0] < toxicity.THRESHOLD < grammar.score("you I kill")[0]
 
 
+def test_ordinary_verbs_are_no_threats():
+    grammar = toxicity.Grammar({}, {})
+    clean = ["He beat the champion.", "They hurt.", "They destroy old banknotes.", "Frosts kill these plants.",
+             "She was tried for murder.", "You know I hurt my knee.", "They played well but we beat them."]
+    for text in [*clean, " ".join(clean * 50), "I will kill them in this game. " * 20]:
+        assert grammar.score(text)[0] < toxicity.THRESHOLD and grammar.score(text)[1] == 0
+    for text in ("You rat, I will kill you.", "You wait, we'll hurt you."):  # made up for this test
+        assert grammar.score(text)[0] >= toxicity.THRESHOLD
+
+
 def test_without_labels_and_on_odd_rows(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "You moron."), (3, "You moron."), (None, "fine")],
                                  "doc_id LONG, text STRING")
