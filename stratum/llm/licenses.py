@@ -17,11 +17,15 @@ A notice of fewer than five words, such as "All rights reserved", is one
 shingle of that many words, and is looked for among the text's runs of the
 same length.
 
+Some licenses differ in one word or number.  A place counts as a notice only if
+it also holds every telling word of it (``TELLING``) within some shingle.
+
 Everything is a column expression; no step shuffles.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +35,8 @@ from stratum.llm import table
 
 SHINGLE = 5
 CONTAINMENT = 0.8
+# What tells licenses with nearly the same notice apart: GNU General, Lesser or Affero, and version numbers.
+TELLING = re.compile(r"\bGNU \w+|\bv?\d[\d.]*", re.IGNORECASE)
 # One value per band.  Ordering hashes by their exclusive-or with a constant is a permutation of them.
 BANDS = tuple((0x9E3779B97F4A7C15 * k + 0x5851F42D4C957F2D) % (1 << 64) - (1 << 63) for k in range(1, 17))
 
@@ -49,10 +55,18 @@ _SENTENCES = {
         *_under("MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    **{f"GPL-{version}.0": [
+        f"This work is licensed under the GNU General Public License, version {version}",
+        "GNU General Public License as published by the Free Software Foundation, either "
+        f"version {version} of the License"] for version in (2, 3)},
     "GPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation"],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3"],
     "LGPL": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -122,22 +136,31 @@ def minima(found: Column) -> Column:
 
 
 def _notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> list[tuple]:
-    """(license, notice, words, length, shingles, minima) of every notice, by the same expressions as for texts.
+    """(license, notice, words, length, runs, shingles, minima) of every notice, by the same expressions as for texts.
 
-    ``length`` is the number of words in a shingle: five, or all words of a shorter notice.
+    ``length`` is the number of words in a shingle: five, or all words of a shorter notice.  ``runs`` are the
+    shingles in order, repeated ones too.
     """
     rows = spark.createDataFrame([(name, text) for name, texts in notices.items() for text in texts],
                                  "license STRING, notice STRING")
     rows = rows.withColumn("words", word_hashes(F.col("notice")))
     rows = rows.withColumn("length", F.least(F.size("words"), F.lit(SHINGLE)))
     # Hashes skip nulls, so a short notice's only shingle is the hash of its words alone.
-    rows = rows.withColumn("shingles", F.array_distinct(shingles(F.col("words"))))
+    rows = rows.withColumn("runs", shingles(F.col("words"))).withColumn("shingles", F.array_distinct("runs"))
     return rows.withColumn("minima", minima(F.col("shingles"))).collect()
 
 
+def _marks(notice: str, runs: list[int]) -> list[list[int]]:
+    """For every telling phrase of a notice, the shingles that hold all of it."""
+    split = lambda text: re.split("[^a-z0-9]+", text.lower())
+    phrases = [(len(split(notice[:m.start()])) - 1, len([*filter(None, split(m.group()))]))
+               for m in TELLING.finditer(notice)]
+    return [runs[max(0, at + size - SHINGLE):at + 1] or runs[-1:] for at, size in phrases]
+
+
 def license_notices(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     notices: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """The license notices that every text holds, at least four fifths of their shingles together.
+    """The license notices that every text holds, at least four fifths of their shingles and all telling words together.
 
     Returns one row per document and notice: doc_id, license, notice,
     containment (share of the notice's shingles found in one place, at the
@@ -150,7 +173,9 @@ def license_notices(documents: DataFrame, id_column: str = "doc_id", text_column
     long_array = lambda values: F.lit(list(values)).cast("array<bigint>")
     templates = F.array(*(F.struct(F.lit(row.license).alias("license"), F.lit(row.notice).alias("notice"),
                                    F.lit(row.length).alias("length"), long_array(row.shingles).alias("shingles"),
-                                   long_array(row.minima).alias("minima"))
+                                   long_array(row.minima).alias("minima"),
+                                   F.array(*map(long_array, _marks(row.notice, row.runs)))
+                                   .cast("array<array<bigint>>").alias("marks"))
                           for row in known))
     telling = {length: long_array({value for row in known if row.length == length for value in row.minima})
                for length in sorted({row.length for row in known})}
@@ -183,7 +208,8 @@ def license_notices(documents: DataFrame, id_column: str = "doc_id", text_column
         """How much of the notice lies in the window at k and a step to either side, and where it begins."""
         begin = F.greatest(k - step, F.lit(0))
         return _once(window(found, begin, n + 2 * step), lambda region: F.struct(
-            (F.size(F.array_intersect(F.col("t.shingles"), region)) / n).alias("containment"),
+            F.when(F.forall(F.col("t.marks"), lambda mark: F.arrays_overlap(mark, region)),
+                   F.size(F.array_intersect(F.col("t.shingles"), region)) / n).otherwise(0.0).alias("containment"),
             # Negative, so that the largest struct is the earliest of the best places.
             F.array_max(F.transform(F.col("t.shingles"), lambda s: -F.when(
                 F.array_contains(region, s), begin + F.array_position(region, s) - 1))).alias("before")))

@@ -199,6 +199,20 @@ def test_short_and_further_license_notices(spark):
     assert {r.doc_id: r.word for r in found}[1] == 2
 
 
+def test_licenses_that_differ_in_one_word(spark):
+    program = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+               "Public License as published by the Free Software Foundation, either version {} of the License.")
+    rows = [(1, "This work is licensed under the GNU General Public License, version 2."),
+            (2, "This work is licensed under the GNU General Public License, version 3."),
+            (3, program.format("Affero General", 3)), (4, program.format("Lesser General", 3)),
+            (5, program.format("General", 2)), (6, program.format("General", 3)),
+            (7, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "GPL-2.0"), (2, "GPL-3.0"), (3, "AGPL-3.0"), (4, "LGPL"), (5, "GPL"), (5, "GPL-2.0"), (6, "GPL"),
+        (6, "GPL-3.0")]
+
+
 def test_shards_are_even_and_stay_when_one_leaves():
     names = [f"s{k}" for k in range(20)]
     full, less = sharding.fill_slots(names, 5003), sharding.fill_slots(names[:-1], 5003)
