@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.llm import benchmarks, exact_copies, near_copies, table, tokens, toxicity
 from stratum.session import new_run_folder
@@ -37,8 +38,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, ids): the token ids of every document left."""
-    return tokens.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY_FILE))
+    """(doc_id, ids, decoded_sha256): the token ids of every document left, and a digest of the text they decode to."""
+    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY_FILE)
+    return tokens.decode(tokens.encode(docs, ranks_file), ranks_file).select(
+        "doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -14,6 +14,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
+import corpus_pipeline
 from stratum.llm import (benchmarks, exact_copies, licenses, near_copies, passages, repeated_bytes, sharding, table,
                          tokens)
 
@@ -178,6 +179,11 @@ def test_tokens_equal_the_tiktoken_library_and_decode_to_the_text(documents, tex
         assert len(starts) == len(ids) and starts == sorted(starts)
 
 
+def test_last_stage_decodes_its_ids(spark, documents, texts):
+    found = by_id(corpus_pipeline.tokenization(spark, documents, "").select("doc_id", "decoded_sha256"))
+    assert found == {k: (hashlib.sha256((t or "").encode()).hexdigest(),) for k, t in texts.items()}
+
+
 def test_license_notices(spark):
     mit, notice = "Released under the MIT License", licenses.NOTICES["BSD"][0]
     rows = [(1, f"Some text before. {mit}. And after."), (2, notice.upper()), (3, None), (4, ""), (5, "MIT License"),
