@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +51,8 @@ def without(documents: DataFrame, ids: DataFrame, id_column: str = "doc_id") ->
     flagged = with_membership(documents, id_column, gone, "__named")
     named = flagged.where("__named").join(gone, F.col(id_column) == gone["__gone"], "left_anti")
     return flagged.where("NOT __named").union(named).drop("__named")
+
+
+def byte_lengths(column: pa.Array) -> np.ndarray:
+    """Bytes of every text of an Arrow column; null has none."""
+    return pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
