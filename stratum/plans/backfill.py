@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum import schemas
-from stratum.plans import gold, silver
-from stratum.plans.incremental import EVENT_SORT, append_events, merge_event_batch_into, write_bronze_events
+from stratum.plans.event_state import merge_events
+from stratum.plans.incremental import append_events, write_bronze_events
 from stratum.plans.sql_fragments import DECODED_LINES_CTE, FCT_EVENTS_CTE, accepted_lines_select, with_ctes
 from stratum.session import new_run_folder
 from stratum.sources.event_lines import decode_backfill_lines
@@ -30,15 +30,14 @@ def backfill_to_gold(lines: DataFrame, warehouse: Warehouse, load: str = "backfi
                      ingest_time: dt.datetime = INGEST_TIME, source: str = "seed") -> DataFrame:
     """Append event lines to bronze, bring silver and the event marts up to date, and report each day.
 
-    Only the days of the events in the backfill are rewritten.  Every table
-    switches to its new version at once.  Repeating a load changes nothing.
+    Only the days of the events in the backfill are rewritten.  Silver and the
+    marts switch to their new versions together.  Repeating a load changes nothing.
     """
-    bronze, events = warehouse.table("bronze", "events"), warehouse.table("silver", "fct_events")
-    before = events.read(schemas.FCT_EVENTS)
+    bronze = warehouse.table("bronze", "events")
+    before = warehouse.read("silver", "fct_events", schemas.FCT_EVENTS)
     appended = append_events(bronze, decode_backfill_lines(lines, ingest_time, source), load)
-    merge_event_batch_into(events, warehouse.table("gold", "mart_funnel_daily"), bronze.read(schemas.EVENT_LOG), appended)
-    after = events.read(schemas.FCT_EVENTS)
-    warehouse.table("gold", "mart_product_popularity").replace(gold.mart_product_popularity(after))
+    merge_events(warehouse, appended, history=bronze.read(schemas.EVENT_LOG))
+    after = warehouse.read("silver", "fct_events", schemas.FCT_EVENTS)
     days = (_rows_per_day(appended, "appended_rows").unionByName(_rows_per_day(before, "events_before"))
             .unionByName(_rows_per_day(after, "events_after")))
     return days.groupBy("event_date").agg(*(F.sum(c).alias(c) for c in COUNTS))
@@ -47,10 +46,9 @@ def backfill_to_gold(lines: DataFrame, warehouse: Warehouse, load: str = "backfi
 def backfill_to_gold_from(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill ``event_lines`` into a warehouse that holds ``event_log``."""
     warehouse = Warehouse(spark, new_run_folder(spark, "backfill"))
-    bronze, events = warehouse.table("bronze", "events"), warehouse.table("silver", "fct_events")
+    bronze = warehouse.table("bronze", "events")
     write_bronze_events(event_log(spark, folder), bronze)
-    events.replace(silver.fct_events(bronze.read()), partition_by=F.to_date("event_ts"), sort_within=EVENT_SORT)
-    warehouse.table("gold", "mart_funnel_daily").replace(gold.mart_funnel_daily(events.read()), partition_by="event_date")
+    merge_events(warehouse, bronze.read())
     return backfill_to_gold(event_lines(spark, folder), warehouse)
 
 

@@ -1,103 +1,45 @@
 """Incremental maintenance: merge new bronze rows instead of rebuilding.
 
-Only the event ids present in a new batch change in silver, and only the days
-those ids occupied before or after the batch change in the daily funnel.  So
-an incremental step recomputes the touched ids from all their bronze rows,
-keeps every other row as it was, and rebuilds the funnel for the affected
-days alone.  Exact distinct counts cannot be added across batches, which is
-why affected days are recomputed from their silver rows rather than patched.
-Each step equals a full rebuild; repeating it with the same batch changes
-nothing.
+Events merge through their stored states (see ``event_state``).  Orders merge
+through the latest raw row of each parsed order id, kept in hash partitions, so
+a load rewrites only the partitions of its orders.  Each step equals a full
+rebuild, and repeating it changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum import schemas
 from stratum.operators.dedupe import latest_row
 from stratum.functions.parse import month_key, parse_id
-from stratum.plans import gold, silver
+from stratum.plans import silver
+from stratum.plans.event_state import EVENT_SORT, merge_events
 from stratum.plans.sql_fragments import FCT_EVENTS_CTE, MART_FUNNEL_CTE, with_ctes
-from stratum.session import new_run_folder
+from stratum.session import new_run_folder, shared_root
 from stratum.sources.tables import event_log, order_loads
 from stratum.sources.warehouse import Table, Warehouse
 
 DEFAULT_CUTOFF = dt.datetime(2026, 5, 1)
-EVENT_SORT = ("event_ts", "event_name", "event_id")
-
-
-def touched_ids(batch: DataFrame) -> DataFrame:
-    return batch.select(F.lower("event_id").alias("event_id")).distinct()
-
-
-def recompute_events(bronze: DataFrame, touched: DataFrame) -> DataFrame:
-    """fct_events rows of the touched ids, from all their bronze rows."""
-    rows = bronze.join(touched.withColumnRenamed("event_id", "_id"),
-                       F.lower(bronze["event_id"]) == F.col("_id"), "left_semi")
-    return silver.fct_events(rows)
-
-
-def _event_date():
-    return F.to_date("event_ts")
-
-
-@dataclass
-class FunnelChange:
-    """Result of one incremental step on the events side."""
-
-    affected_days: list[dt.date]
-    funnel_before: DataFrame
-    funnel_after: DataFrame
-
-
-def merge_event_batch_into(events_table: Table, funnel_table: Table | None, bronze: DataFrame,
-                           batch: DataFrame) -> FunnelChange:
-    """Merge a batch into a silver events table partitioned by event day.
-
-    Only the partitions of affected days are rewritten; the funnel table (if
-    given) is rebuilt for those days only.  The set of affected days is small
-    (bounded by the calendar span), so it is the one thing collected.
-
-    Affected are the days of all bronze versions of the touched events, not
-    the days they have in silver: when a run stops after the silver commit,
-    its replay then still rebuilds the day that an event has left.
-    """
-    touched = touched_ids(batch)
-    recomputed = recompute_events(bronze, touched).checkpoint()
-    versions = bronze.join(touched.withColumnRenamed("event_id", "_id"), F.lower(bronze["event_id"]) == F.col("_id"),
-                           "left_semi")
-    days_df = versions.select(_event_date().alias("d")).union(recomputed.select(_event_date().alias("d")))
-    days = sorted(r.d for r in days_df.distinct().collect() if r.d is not None)
-    keys = [str(d) for d in days]
-    existing = events_table.read(schemas.FCT_EVENTS, partitions=keys)
-    rows = (existing.join(touched, "event_id", "left_anti")
-            .unionByName(recomputed.where(_event_date().isin(days)))).checkpoint()
-    events_table.replace_partitions(rows, keys, partition_by=_event_date(), sort_within=EVENT_SORT)
-    after_funnel = gold.mart_funnel_daily(rows)
-    if funnel_table is not None:
-        funnel_table.replace_partitions(after_funnel, keys, partition_by=F.col("event_date"))
-    return FunnelChange(days, gold.mart_funnel_daily(existing), after_funnel)
+ORDER_PARTITIONS = 16  # of the order state; one should hold about 100 MB
 
 
 def _split(spark: SparkSession, folder: str, cutoff: dt.datetime):
     bronze = event_log(spark, folder)
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    return bronze, bronze.where(F.col("ingest_ts") < cut), bronze.where(F.col("ingest_ts") >= cut)
+    return bronze.where(F.col("ingest_ts") < cut), bronze.where(F.col("ingest_ts") >= cut)
 
 
 def merge_event_batch_from(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Silver events built from rows before ``cutoff``, then merged with the rest."""
-    bronze, early, batch = _split(spark, folder, cutoff)
+    early, batch = _split(spark, folder, cutoff)
     warehouse = Warehouse(spark, new_run_folder(spark, "merge-events"))
-    table = warehouse.table("silver", "fct_events")
-    table.replace(silver.fct_events(early), partition_by=_event_date(), sort_within=EVENT_SORT)
-    merge_event_batch_into(table, None, bronze, batch)
-    return table.read(schemas.FCT_EVENTS)
+    merge_events(warehouse, early)
+    merge_events(warehouse, batch)
+    return warehouse.read("silver", "fct_events", schemas.FCT_EVENTS)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -115,15 +57,11 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
 def late_event_restatement_from(spark: SparkSession, folder: str,
                                 cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Funnel groups restated by versions that arrived at or after ``cutoff``."""
-    bronze, early, batch = _split(spark, folder, cutoff)
+    early, batch = _split(spark, folder, cutoff)
     warehouse = Warehouse(spark, new_run_folder(spark, "restatement"))
-    events = warehouse.table("silver", "fct_events")
-    funnel = warehouse.table("gold", "mart_funnel_daily")
-    early_events = silver.fct_events(early)
-    events.replace(early_events, partition_by=_event_date(), sort_within=EVENT_SORT)
-    funnel.replace(gold.mart_funnel_daily(events.read(schemas.FCT_EVENTS)), partition_by=F.col("event_date"))
-    change = merge_event_batch_into(events, funnel, bronze, batch)
-    return restatement(change.funnel_before, change.funnel_after)
+    funnels = [warehouse.read("gold", "mart_funnel_daily", schemas.MART_FUNNEL_DAILY, merge_events(warehouse, rows))
+               for rows in (early, batch)]
+    return restatement(*funnels)
 
 
 # --- orders upsert ---------------------------------------------------------
@@ -132,26 +70,30 @@ def _order_rank() -> list:
     return [F.col("loaded_at").desc()] + [F.col(c).desc() for c in schemas.ORDER_FIELDS]
 
 
-def upsert_load(state: DataFrame, delta: DataFrame) -> DataFrame:
-    """Merge one load into the order state (raw rows keyed by parsed order_id).
+def _order_partition() -> Column:
+    return F.pmod(F.xxhash64("_key"), F.lit(ORDER_PARTITIONS)).cast("string")
+
+
+def upsert_loads(loads: DataFrame, table: Table) -> int:
+    """Merge the rows of one or more loads into the order state (raw rows by parsed order_id).
 
-    A delta row replaces the stored row of its key unless the stored row came
+    A new row replaces the stored row of its key unless the stored row came
     from a newer load; ties rank as in fct_orders.  The merge is the latest
-    row over the union, so it is idempotent and independent of load order.
+    row over both, so loads may come in any order and more than once.  Only the
+    partitions that hold an order of the loads are read and written.
     """
-    keyed = delta.withColumn("_key", parse_id("order_id"))
-    combined = state.unionByName(latest_row(keyed, ["_key"], _order_rank()))
-    return latest_row(combined, ["_key"], _order_rank())
+    new = latest_row(loads.withColumn("_key", parse_id("order_id")), ["_key"], _order_rank()).checkpoint()
+    touched = sorted(row[0] for row in new.select(_order_partition()).distinct().collect())
+    both = table.read(new.schema, partitions=touched).unionByName(new)
+    return table.replace_partitions(latest_row(both, ["_key"], _order_rank()), touched, _order_partition())
 
 
 def upsert_orders(orders: DataFrame, table: Table) -> DataFrame:
     """Apply every load of ``orders`` in loaded_at order, writing the table after each."""
-    loads = orders.select("load_id", "loaded_at").distinct().orderBy("loaded_at", "load_id").collect()
-    state_schema = orders.withColumn("_key", parse_id("order_id")).schema
-    for load in loads:
-        state = table.read(state_schema)
-        table.replace(upsert_load(state, orders.where(F.col("load_id") == load.load_id)))
-    return silver.type_orders(table.read(state_schema))
+    shared_root(orders.sparkSession)
+    for load in orders.select("load_id", "loaded_at").distinct().orderBy("loaded_at", "load_id").collect():
+        upsert_loads(orders.where(F.col("load_id") == load.load_id), table)
+    return silver.type_orders(table.read(orders.withColumn("_key", parse_id("order_id")).schema))
 
 
 def upsert_orders_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """End-to-end jobs: the scheduled refresh and the batch CSV-to-gold run.
 
-Both write through the warehouse, so a table is switched only after it is
-completely written, and both return small reports (one row per assertion or
-per file).  A failed assertion marks the run failed; callers decide whether to
+Both write through the warehouse and publish their tables as one release, so
+readers never see new silver beside old gold, and both return small reports
+(one row per assertion or per file).  A failed assertion marks the run failed; callers decide whether to
 raise (``RunResult.raise_for_failures``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 from stratum import schemas
 from stratum.functions.parse import month_key
 from stratum.plans import gold, silver
-from stratum.plans.checks import GOLD_ASSERTIONS, SILVER_ASSERTIONS, run_assertions
+from stratum.plans.checks import ASSERTIONS, SILVER_ASSERTIONS, run_assertions
+from stratum.plans.event_state import STATE_TABLES, day_key
 from stratum.plans.landing import CUSTOMER_FEED_FOLDER, ORDER_FEED_FOLDER, customer_feed, order_feed
 from stratum.session import configure, new_run_folder
 from stratum.sources import csv_feed
 from stratum.sources.tables import Bronze
 from stratum.sources.warehouse import Table, Warehouse
 
-# Tables that incremental merges update day by day are laid out by day.
-DAY_COLUMN = {"fct_events": "event_ts", "mart_funnel_daily": "event_date"}
+log = logging.getLogger(__name__)
+Assertion = tuple[str, str, str]  # table, column, check
 
 # Which silver table each mart reads.
 MART_INPUTS = {
@@ -55,60 +57,55 @@ def _status_report(rows: list[tuple], spark: SparkSession) -> DataFrame:
                                        "failures bigint, status string")
 
 
-def _replace(table: Table, name: str, rows: DataFrame) -> None:
-    day = DAY_COLUMN.get(name)
-    table.replace(rows, partition_by=F.to_date(day) if day else None)
+def _write(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) -> tuple[Table, dict[Assertion, int]]:
+    """Write a new version of a table, which readers see with the next release, and check it for NULLs."""
+    table = warehouse.table(layer, name)
+    table = table.at(table.replace(rows, day_key("event_ts") if name == "fct_events" else None))
+    columns = [column for tested, column, check in ASSERTIONS if (tested, check) == (name, "not_null")]
+    return table, {(name, column, "not_null"): n for column, n in table.null_counts(columns).items()}
 
 
 def refresh(spark: SparkSession, bronze: Bronze, warehouse: Warehouse) -> RunResult:
-    """Rebuild silver and gold from all bronze rows, checking as it goes.
+    """Rebuild silver and gold from all bronze rows, check them, and publish them as one release.
 
-    Silver tables are written, then their six assertions run on the written
-    copies.  Each mart is built and written only when the assertions of its
-    input table pass; otherwise its assertion is reported as 'skipped'.  The
-    report collects ten counts, never table rows.
+    A mart whose input table fails an assertion is not built: the release keeps
+    its earlier version, and its assertion is reported as 'skipped'.  A failed
+    assertion marks the release as failed but does not withhold it.  The report
+    is also a table of the release, ``checks.assertions``.
     """
     configure(spark)
-    silver_tables = {
-        "fct_events": (silver.fct_events(bronze.events), schemas.FCT_EVENTS),
-        "dim_customer": (silver.dim_customer(bronze.customers), schemas.DIM_CUSTOMER),
-        "fct_orders": (silver.fct_orders(bronze.orders), schemas.FCT_ORDERS),
-    }
-    written = {}
-    for name, (df, schema) in silver_tables.items():
-        table = warehouse.table("silver", name)
-        _replace(table, name, df)
-        written[name] = table.read(schema)
-
-    failures = {(r.table_name, r.column_name, r.check_name): r.failures
-                for r in run_assertions(written, SILVER_ASSERTIONS).collect()}
-    failed_tables = {t for (t, _, _), n in failures.items() if n}
-
-    marts = {
-        "mart_funnel_daily": lambda: gold.mart_funnel_daily(written["fct_events"]),
-        "mart_product_popularity": lambda: gold.mart_product_popularity(written["fct_events"]),
-        "mart_sales_daily": lambda: gold.mart_sales_daily(written["fct_orders"]),
-    }
-    built = {}
+    tables, failures = {}, {}
+
+    def write(layer: str, name: str, rows: DataFrame) -> None:
+        tables[layer, name], nulls = _write(warehouse, layer, name, rows)
+        failures.update(nulls)
+
+    write("silver", "fct_events", silver.fct_events(bronze.events))
+    write("silver", "dim_customer", silver.dim_customer(bronze.customers))
+    write("silver", "fct_orders", silver.fct_orders(bronze.orders))
+    written = {name: table.read() for (_, name), table in tables.items()}
+    unique = [assertion for assertion in SILVER_ASSERTIONS if assertion[2] == "unique"]
+    failures.update({(r.table_name, r.column_name, r.check_name): r.failures
+                     for r in run_assertions(written, unique).collect()})
+    failed_tables = {table for (table, _, _), n in failures.items() if n}
+
+    marts = {"mart_funnel_daily": gold.mart_funnel_daily, "mart_product_popularity": gold.mart_product_popularity,
+             "mart_sales_daily": gold.mart_sales_daily}
     for name, build in marts.items():
-        if MART_INPUTS[name] in failed_tables:
-            continue
-        table = warehouse.table("gold", name)
-        _replace(table, name, build())
-        built[name] = table.read()
-    gold_checks = [a for a in GOLD_ASSERTIONS if a[0] in built]
-    if gold_checks:
-        failures.update({(r.table_name, r.column_name, r.check_name): r.failures
-                         for r in run_assertions(built, gold_checks).collect()})
-
-    rows = []
-    for key in SILVER_ASSERTIONS + GOLD_ASSERTIONS:
-        if key in failures:
-            n = failures[key]
-            rows.append((*key, n, "pass" if n == 0 else "fail"))
-        else:
-            rows.append((*key, None, "skipped"))
-    return RunResult(_status_report(rows, spark), any(r[4] == "fail" for r in rows))
+        if MART_INPUTS[name] not in failed_tables:
+            write("gold", name, build(written[MART_INPUTS[name]]))
+
+    rows = [(*key, failures.get(key), "skipped" if key not in failures else "fail" if failures[key] else "pass")
+            for key in ASSERTIONS]
+    report, failed = _status_report(rows, spark), any(row[4] == "fail" for row in rows)
+    checks = warehouse.table("checks", "assertions")
+    tables["checks", "assertions"] = checks.at(checks.replace(report.coalesce(1)))
+    # The event states do not belong to the rebuilt tables; the next merge builds them again from bronze.
+    warehouse.publish({f"{layer}/{name}": table.version() for (layer, name), table in tables.items()},
+                      {"failed": failed}, retired=STATE_TABLES)
+    if failed:
+        log.warning("assertions failed: %s", ", ".join(".".join(row[:3]) for row in rows if row[4] == "fail"))
+    return RunResult(report, failed)
 
 
 def scheduled_refresh_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,11 @@ Readers always see a complete version, old or new.
 * ``append`` adds the folders of one load under a tag; appending the same tag
   again replaces that load, which makes replayed stream batches idempotent.
 
+Tables that belong together switch together: a release names one version of
+each.  A warehouse reads the tables that its current release names in those
+versions, and a job builds its new versions on them, so what a stopped job
+left behind is never seen.
+
 All file-system calls go through Hadoop's FileSystem API, so the root may be
 any cluster file system.
 """
@@ -20,7 +25,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,61 +35,81 @@ from pyspark.sql.types import StructType
 
 _PART = "_part"
 
+# With these settings Spark answers counts from the footers of Parquet files.
+_FOOTER_COUNTS = {"spark.sql.parquet.aggregatePushdown": "true",
+                  "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text"}
+
+
+class NumberedFiles:
+    """JSON records numbered from 1 in a folder; each appears at once and never changes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._jvm = spark.sparkContext._jvm
+        self.folder = folder
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def latest(self) -> int:
+        """The greatest number, 0 if there is none."""
+        folder = self._Path(self.folder)
+        if not self._fs.exists(folder):
+            return 0
+        names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+
+    def read(self, number: int) -> dict:
+        stream = self._fs.open(self._Path(f"{self.folder}/{number:09d}.json"))
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+        finally:
+            stream.close()
+
+    def publish(self, record: dict) -> int:
+        number = self.latest() + 1
+        tmp = self._Path(f"{self.folder}/.{number:09d}.json.{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, False)
+        out.write(bytearray(json.dumps(record).encode("utf-8")))
+        out.close()
+        if not self._fs.rename(tmp, self._Path(f"{self.folder}/{number:09d}.json")):
+            raise RuntimeError(f"another writer published number {number} in {self.folder}")
+        return number
+
+
+def _partition(entry: str) -> str:
+    """The partition value of a manifest entry, which may stand after the tag of a load."""
+    return entry.rsplit("/", 1)[-1]
+
 
 class Table:
-    def __init__(self, spark: SparkSession, path: str):
+    """A table as of its latest version, or as of ``version`` (0: before the first).
+
+    A write makes a new version from the one this object stands for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._pinned = version
+        self._versions = NumberedFiles(spark, f"{self.path}/_versions")
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- manifest ---------------------------------------------------------
-    def _versions_dir(self) -> str:
-        return f"{self.path}/_versions"
+    def version(self) -> int:
+        return self._versions.latest() if self._pinned is None else self._pinned
 
-    def _latest_version(self) -> int:
-        folder = self._Path(self._versions_dir())
-        if not self._fs.exists(folder):
-            return 0
-        numbers = [int(s.getPath().getName()[:-5]) for s in self._fs.listStatus(folder)
-                   if s.getPath().getName().endswith(".json")]
-        return max(numbers, default=0)
+    def exists(self) -> bool:
+        return self.version() > 0
 
     def manifest(self) -> dict | None:
-        version = self._latest_version()
-        if version == 0:
-            return None
-        stream = self._fs.open(self._Path(f"{self._versions_dir()}/{version:09d}.json"))
-        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return json.loads("\n".join(lines))
+        version = self.version()
+        return self._versions.read(version) if version else None
 
     def _publish(self, manifest: dict) -> int:
-        version = self._latest_version() + 1
-        tmp = self._Path(f"{self._versions_dir()}/.{version:09d}.json.{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, False)
-        out.write(bytearray(json.dumps(manifest).encode("utf-8")))
-        out.close()
-        if not self._fs.rename(tmp, self._Path(f"{self._versions_dir()}/{version:09d}.json")):
-            raise RuntimeError(f"another writer published version {version} of {self.path}")
-        return version
-
-    def exists(self) -> bool:
-        return self._latest_version() > 0
-
-    def version(self) -> int:
-        return self._latest_version()
+        return self._versions.publish(manifest)
 
     # -- writing ----------------------------------------------------------
-    def _write_folder(self, df: DataFrame, partition_by: str | Column | None,
-                      sort_within: Iterable[str] | None) -> dict[str, str]:
+    def _write_folder(self, df: DataFrame, partition_by: str | Column | None, sort_within: Iterable[str] | None) -> dict[str, str]:
         """Write df to a fresh folder; returns {partition value or '': folder}."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         if partition_by is None:
@@ -114,11 +141,11 @@ class Table:
         """Replace the listed partition values (as text) with the rows of df.
 
         Values listed but absent from df are emptied; unlisted values keep
-        their folders.
+        their folders.  A value spread over several loads ends up in one folder.
         """
         current = self.manifest() or {"entries": {}}
         values = set(values)
-        entries = {k: v for k, v in current["entries"].items() if k not in values}
+        entries = {k: v for k, v in current["entries"].items() if _partition(k) not in values}
         entries.update(self._write_folder(df, partition_by, sort_within))
         return self._publish({"schema": df.schema.jsonValue(), "entries": entries})
 
@@ -145,16 +172,46 @@ class Table:
         wanted = None if partitions is None else set(partitions)
         loads = None if tags is None else {f"{t}/" for t in tags}
         folders = [folder for key, folder in manifest["entries"].items()
-                   if (wanted is None or key.split("/")[-1] in wanted)
+                   if (wanted is None or _partition(key) in wanted)
                    and (loads is None or any(key.startswith(t) for t in loads))]
         if not folders:
             return self.spark.createDataFrame([], stored)
         return self.spark.read.schema(stored).parquet(*folders)
 
+    def null_counts(self, columns: Iterable[str]) -> dict[str, int]:
+        """NULLs in each column, as counted when the files were written; no row is read."""
+        columns, before = list(columns), {key: self.spark.conf.get(key) for key in _FOOTER_COUNTS}
+        try:
+            for key, value in _FOOTER_COUNTS.items():
+                self.spark.conf.set(key, value)
+            total, *filled = self.read().agg(F.count("*"), *(F.count(c) for c in columns)).first()
+        finally:
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
+        # Without any row the counts are NULL.
+        return {column: (total or 0) - (n or 0) for column, n in zip(columns, filled)}
+
     def partitions(self) -> list[str]:
         manifest = self.manifest() or {"entries": {}}
         return sorted(manifest["entries"])
 
+    def loads_of(self, values: Iterable[str]) -> dict[str, int]:
+        """Over how many loads each partition value is spread."""
+        counts = Counter(map(_partition, self.partitions()))
+        return {value: counts[value] for value in values}
+
+    def at(self, version: int) -> Table:
+        return Table(self.spark, self.path, version)
+
+
+@dataclass(frozen=True)
+class Release:
+    """Versions of tables ('layer/name') that belong together, and what the job noted about them."""
+
+    number: int
+    tables: dict[str, int]
+    notes: dict
+
 
 class Warehouse:
     """Tables by layer and name below one root folder."""
@@ -162,9 +219,33 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._releases = NumberedFiles(spark, f"{self.root}/_releases")
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+    def release(self, number: int | None = None) -> Release | None:
+        """A release by number; without one the current release, None if there is none yet."""
+        number = number or self._releases.latest()
+        return Release(number, **self._releases.read(number)) if number else None
 
-    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
-        return self.table(layer, name).read(schema)
+    def publish(self, tables: dict[str, int], notes: dict | None = None, retired: Iterable[str] = ()) -> Release:
+        """Switch readers to new versions of tables, all at once.
+
+        Other tables of the current release keep their versions; ``retired``
+        ones are no longer part of it.
+        """
+        current = self.release()
+        kept = {name: version for name, version in (current.tables if current else {}).items() if name not in retired}
+        return self.release(self._releases.publish({"tables": kept | tables, "notes": notes or {}}))
+
+    def restore(self, number: int) -> Release:
+        """Make the tables of an earlier release current again, under a new number."""
+        earlier = self.release(number)
+        return self.release(self._releases.publish(
+            {"tables": earlier.tables, "notes": earlier.notes | {"restored_from": number}}))
+
+    def table(self, layer: str, name: str, release: Release | None = None) -> Table:
+        """A table as the release has it (default: the current one); unreleased tables in their latest version."""
+        release = release or self.release()
+        return Table(self.spark, f"{self.root}/{layer}/{name}", release.tables.get(f"{layer}/{name}") if release else None)
+
+    def read(self, layer: str, name: str, schema: StructType | None = None, release: Release | None = None) -> DataFrame:
+        return self.table(layer, name, release).read(schema)

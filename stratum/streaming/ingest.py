@@ -25,8 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratum import schemas
 from stratum.functions.parse import month_key
-from stratum.plans import gold
-from stratum.plans.incremental import EVENT_SORT, merge_event_batch_into
+from stratum.plans.event_state import EVENT_SORT, day_key, merge_events
 from stratum.session import configure
 from stratum.sources import event_lines as lines_codec
 from stratum.sources.warehouse import Table, Warehouse
@@ -115,25 +114,18 @@ def stream_silver_events(spark: SparkSession, landing: str, warehouse: Warehouse
                          settings: StreamSettings) -> StreamingQuery:
     """Land raw lines and keep silver fct_events current after every micro-batch."""
     source = read_files(spark, landing, schemas.EVENT_LINES, settings)
-    events = warehouse.table("silver", "fct_events")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, warehouse)
-        landed = _bronze_events(warehouse)
-        merge_event_batch_into(events, None, landed.read(schemas.EVENT_LOG),
-                               landed.read(schemas.EVENT_LOG, tags=[_tag(batch_id)]))
+        _refresh_from_bronze(warehouse, batch_id)
 
     return _start(source.writeStream.foreachBatch(handle), settings, "silver")
 
 
 def _refresh_from_bronze(warehouse: Warehouse, batch_id: int) -> None:
-    """Update fct_events, mart_funnel_daily (affected days only) and
-    mart_product_popularity with the bronze rows of one micro-batch."""
-    bronze, events = _bronze_events(warehouse), warehouse.table("silver", "fct_events")
-    merge_event_batch_into(events, warehouse.table("gold", "mart_funnel_daily"), bronze.read(schemas.EVENT_LOG),
-                           bronze.read(schemas.EVENT_LOG, tags=[_tag(batch_id)]))
-    warehouse.table("gold", "mart_product_popularity").replace(
-        gold.mart_product_popularity(events.read(schemas.FCT_EVENTS)))
+    """Update fct_events, mart_funnel_daily and mart_product_popularity with the bronze rows of one micro-batch."""
+    bronze = _bronze_events(warehouse)
+    merge_events(warehouse, bronze.read(schemas.EVENT_LOG, tags=[_tag(batch_id)]), history=bronze.read(schemas.EVENT_LOG))
 
 
 def refresh_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
@@ -210,7 +202,7 @@ def event_time_window_stream(spark: SparkSession, landing: str, warehouse: Wareh
     The watermark trails the greatest event time seen by ``lateness``; a line
     whose window already closed (window end before the watermark) is dropped
     by Spark, and its window's count is final.  Updated windows of each batch
-    are merged into the result table.
+    are merged into the result table, which is laid out by day.
     """
     lines = read_files(spark, landing, schemas.EVENT_LINES, settings)
     accepted = lines_codec.accepted_events(lines_codec.with_decoded(lines), F.col("received_at"), "nifi_http")
@@ -224,9 +216,10 @@ def event_time_window_stream(spark: SparkSession, landing: str, warehouse: Wareh
     keys = ["window_start", "event_name"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(batch.schema)
+        days = [row[0] for row in batch.select(day_key("window_start")).distinct().collect()]
+        current = table.read(batch.schema, partitions=days)
         merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.replace(merged)
+        table.replace_partitions(merged, days, day_key("window_start"))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, settings, "windows")

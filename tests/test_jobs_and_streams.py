@@ -6,11 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from stratum import schemas
-from stratum.plans import behaviour, incremental, jobs, models, silver
+from stratum.plans import behaviour, jobs, models, silver
 from stratum.sources.event_lines import decode_stream_lines
 from stratum.sources.tables import Bronze, event_lines, event_log
 from stratum.sources.warehouse import Warehouse
@@ -57,6 +56,11 @@ def test_refresh_reports_failures_and_matches_models(spark, sf001, scratch):
     sales = report[("mart_sales_daily", "order_date", "not_null")]
     assert (sales.status == "fail") == (nulls > 0)
     assert rows(warehouse.read("gold", "mart_funnel_daily")) == rows(models.mart_funnel_daily_from(spark, sf001))
+    assert rows(warehouse.read("checks", "assertions")) == rows(result.report)
+    for (table, column, check), row in report.items():
+        if check == "not_null":
+            layer = "gold" if table.startswith("mart") else "silver"
+            assert row.failures == warehouse.read(layer, table).where(F.col(column).isNull()).count()
 
 
 def test_batch_reports_every_feed_file(spark, sf001, scratch):
@@ -191,28 +195,6 @@ def test_event_time_windows_drop_late_lines_only(spark, scratch):
     assert found[14] == 1 and found[15] == 2 and found[10] in (1, 2)
 
 
-def test_a_replay_repairs_the_funnel_after_a_stop_between_commits(spark, sf001, scratch):
-    columns = "event_id STRING, event_ts TIMESTAMP_NTZ, event_name STRING, user_id STRING, session_id STRING, " \
-              "properties STRING, ingest_ts TIMESTAMP_NTZ, ingest_source STRING, _raw STRING"
-    event = lambda key, day, landed: (key, dt.datetime(2026, 3, day), "page_view", "u1", "s1", "{}",
-                                      dt.datetime(2026, 3, landed), "seed", None)
-    early = spark.createDataFrame([event("a", 1, 3), event("b", 1, 3)], columns)
-    batch = spark.createDataFrame([event("a", 2, 4)], columns)  # the event moves to the next day
-    bronze = early.unionByName(batch)
-    warehouse = Warehouse(spark, f"{scratch}/wh")
-    silver_table, funnel = warehouse.table("silver", "fct_events"), warehouse.table("gold", "mart_funnel_daily")
-    incremental.merge_event_batch_into(silver_table, funnel, early, early)
-
-    class Stopped:
-        def replace_partitions(self, *args, **kwargs):
-            raise RuntimeError("stopped")
-
-    with pytest.raises(RuntimeError, match="stopped"):
-        incremental.merge_event_batch_into(silver_table, Stopped(), bronze, batch)
-    incremental.merge_event_batch_into(silver_table, funnel, bronze, batch)
-    assert {r.event_date.day: r.event_count for r in funnel.read().collect()} == {1: 1, 2: 1}
-
-
 def test_user_segments_take_revenue_that_is_no_number(spark):
     rows_ = [(f"u{u}", f"s{u}", "purchase", dt.datetime(2026, 3, 1, u), value)
              for u, value in enumerate([float("nan"), float("inf"), 5.0, 900.0, 1.0, 2.0])]
