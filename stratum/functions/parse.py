@@ -158,3 +158,8 @@ def millis_between(later: Column | str, earlier: Column | str) -> Column:
     """later - earlier in whole milliseconds (both timestamp_ntz)."""
     micros = F.unix_micros(_col(later).cast("timestamp")) - F.unix_micros(_col(earlier).cast("timestamp"))
     return F.floor(micros / 1000).cast("bigint")
+
+
+def time_text(c: Column | str) -> Column:
+    """A time as ``yyyy-MM-dd HH:mm:ss``, fractions cut off."""
+    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")

@@ -20,6 +20,7 @@ from stratum.schemas import schema
 BRONZE_EVENT_COLUMNS = ("event_id", "event_ts", "event_name", "user_id", "session_id", "properties",
                         "ingest_ts", "ingest_source", "_raw")
 REJECT_COLUMNS = ("line_id", "file_name", "line_no", "body", "reason")
+QUARANTINE_COLUMNS = (*REJECT_COLUMNS, "received_at")  # what a later replay needs
 
 
 # Every body field read as text: strings as they are, other JSON values as
@@ -58,20 +59,22 @@ def with_decoded(lines: DataFrame, body: str = "body") -> DataFrame:
     return decoded.withColumn("reason", reason)
 
 
-def accepted_events(decoded: DataFrame, fallback_ingest_ts: Column, default_source: str) -> DataFrame:
+def accepted_events(decoded: DataFrame, fallback_ingest_ts: Column, default_source: str,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze event rows of the accepted lines (see :func:`with_decoded`).
 
     Text fields take the JSON string, or compact JSON text for any other
     value; event_name and properties default to '', the nullable ones to
     NULL.  ingest_ts is the body's when a valid time, else the fallback;
     ingest_source the body's when a non-empty JSON string, else the default.
+    Columns of the lines named in ``keep`` come first.
     """
     def f(name: str) -> Column:
         return F.col(f"_f.{name}")
 
     source_is_text = J.kind(J.field(F.col("_v"), "ingest_source")) == "STRING"
     return decoded.where(F.col("reason").isNull()).select(
-        F.lower(f("event_id")).alias("event_id"),
+        *keep, F.lower(f("event_id")).alias("event_id"),
         iso_event_time(f("event_ts")).alias("event_ts"),
         F.coalesce(f("event_name"), F.lit("")).alias("event_name"),
         f("user_id").alias("user_id"),
@@ -83,6 +86,21 @@ def accepted_events(decoded: DataFrame, fallback_ingest_ts: Column, default_sour
         f("_raw").alias("_raw"))
 
 
+def content_id(text: Column) -> Column:
+    """A UUID text that depends on the content alone: the same after a retry, in any order."""
+    digits = F.substring(F.sha2(text, 256), 1, 32)
+    return F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+
+
+def recovered_events(quarantined: DataFrame, default_source: str) -> DataFrame:
+    """(line_id, bronze columns) of quarantined lines that are complete but for their id; equal bodies share an id."""
+    decoded = with_decoded(quarantined.drop("reason"))
+    complete = decoded.where((F.col("reason") == "missing_event_id") & iso_event_time(F.col("_f.event_ts")).isNotNull())
+    named = (complete.withColumn("_f", F.col("_f").withField("event_id", content_id(F.col("body"))))
+             .withColumn("reason", F.lit(None).cast("string")))
+    return accepted_events(named, F.col("received_at"), default_source, keep=("line_id",))
+
+
 def rejected_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 

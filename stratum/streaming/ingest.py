@@ -93,7 +93,8 @@ def land_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFra
     try:
         accepted = lines_codec.accepted_events(decoded, F.col("received_at"), "nifi_http")
         _append_bronze(_bronze_events(warehouse), accepted, batch_id)
-        warehouse.table("bronze", "event_rejects").append(lines_codec.rejected_lines(decoded), _tag(batch_id))
+        rejected = decoded.where(F.col("reason").isNotNull()).select(*lines_codec.QUARANTINE_COLUMNS)
+        warehouse.table("bronze", "event_rejects").append(rejected, _tag(batch_id))
     finally:
         decoded.unpersist()
     return accepted
@@ -186,7 +187,7 @@ def reject_count_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
     quarantine = warehouse.table("bronze", "event_rejects")
 
     def keep_lines(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch.select(*lines_codec.REJECT_COLUMNS), _tag(batch_id))
+        quarantine.append(batch.select(*lines_codec.QUARANTINE_COLUMNS), _tag(batch_id))
 
     lines_query = _start(rejected.writeStream.foreachBatch(keep_lines), settings, "quarantine")
     writer = counts.writeStream.outputMode("complete").foreachBatch(
