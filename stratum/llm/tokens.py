@@ -14,9 +14,10 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate, islice
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from itertools import accumulate, chain, islice
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from stratum.llm import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 BATCH_CHARS = 1 << 19
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 18  # units that a Python worker keeps: about 100 MB
 
 # What \s means in the split pattern; Python's own \s holds four control characters more.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -89,10 +90,10 @@ class UnitEncoder:
                                      .replace(r"\S", f"[^{_WHITE}]"))
         self._characters = dict(enumerate(byte_characters()))
         self._offsets = offsets
-        self._known: dict[str, tuple[bytes, bytes]] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _encode(self, unit: str) -> tuple[bytes, bytes]:
-        """Ids and start characters of one unit, 32 bits each."""
+    def _encode(self, unit: str) -> bytes:
+        """The ids of one unit, each followed by the characters from its token's start to the next if offsets are asked for."""
         ids, starts, at = [], [], 0
         for piece in self._pieces.findall(unit):
             data = piece.encode()
@@ -106,25 +107,24 @@ class UnitEncoder:
                 first = (character[byte] for byte in islice(first, len(tokens)))
             starts += [at + k for k in islice(first, len(tokens))]
             at += len(piece)
-        return array("i", ids).tobytes(), array("i", starts).tobytes()
+        if self._offsets:
+            ids = chain.from_iterable(zip(ids, map(sub, [*starts[1:], at], starts)))
+        return array("i", ids).tobytes()
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids, and if asked for the character where each token starts, for every text."""
         split = [_UNIT.findall(text) for text in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        for unit in {unit for units in split for unit in units} - self._known.keys():
+        for unit in set().union(*split) - self._known.keys():
             self._known[unit] = self._encode(unit)
         for units in split:
-            found = [self._known[unit] for unit in units]
-            ids = np.frombuffer(b"".join([ids for ids, _ in found]), dtype=np.int32)
-            if not self._offsets:
-                yield ids, ids[:0]
-                continue
-            lengths = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
-            counts = np.fromiter((len(ids) // 4 for ids, _ in found), dtype=np.int64, count=len(units))
-            starts = np.frombuffer(b"".join([starts for _, starts in found]), dtype=np.int32)
-            yield ids, starts + np.repeat(np.cumsum(lengths) - lengths, counts).astype(np.int32)
+            found = np.frombuffer(b"".join([self._known[unit] for unit in units]), dtype=np.int32)
+            if self._offsets:
+                steps = found[1::2]
+                yield found[::2], np.cumsum(steps, dtype=np.int32) - steps
+            else:
+                yield found, found[:0]
 
 
 @lru_cache(maxsize=1)
@@ -198,23 +198,44 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     return encoded.mapInArrow(_decoder(read_file(ranks_file)), f"{columns}, bytes BINARY")
 
 
-def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [row.values.to_numpy().astype("<u4").tobytes() for row in batch.column("ids")]
+        ids, starts = ([row.values.to_numpy().astype("<u4").tobytes() for row in batch.column(name)]
+                       for name in ("ids", "starts"))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(x) // 4 for x in found], pa.int64()),
-             pa.array([hashlib.sha256(x).hexdigest() for x in found]),
-             pa.array([hashlib.sha256(x.as_py()).hexdigest() for x in batch.column("bytes")])],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            [batch.column("doc_id"), pa.array([len(row) // 4 for row in ids], pa.int64()),
+             *(pa.array(map(_sha256, column), pa.string()) for column in (ids, batch.column("bytes").to_pylist(), starts))],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "starts_sha256"])
+
 
+def _one_after_another(*steps: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Steps over Arrow batches as one, so that a task needs one Python worker and rows stay in it."""
+    return lambda batches: reduce(lambda rows, step: step(rows), steps, batches)
 
-def digests(decoded: DataFrame) -> DataFrame:
-    """Number of tokens and the SHA-256 of ids (little-endian, 32 bits each) and of decoded bytes."""
-    return decoded.select("doc_id", "ids", "bytes").mapInArrow(
-        _digest_ids, "doc_id LONG, n_tokens LONG, ids_sha256 STRING, decoded_sha256 STRING")
+
+def round_trip(documents: DataFrame, ranks_file: str) -> DataFrame:
+    """(doc_id, ids, bytes): the ids of every text, and the text that they decode to."""
+    ranks_data = read_file(ranks_file)
+    return table.texts(documents).mapInArrow(
+        _one_after_another(_encoder(ranks_data, False), _decoder(ranks_data)), "doc_id LONG, ids ARRAY<INT>, bytes BINARY")
+
+
+def round_trip_digests(documents: DataFrame, ranks_file: str) -> DataFrame:
+    """Number of tokens and the SHA-256 of ids, of decoded bytes, and of the character where each token starts.
+
+    Ids and starts are hashed as little-endian 32-bit integers.
+    """
+    ranks_data = read_file(ranks_file)
+    return table.texts(documents).mapInArrow(
+        _one_after_another(_encoder(ranks_data, True), _decoder(ranks_data), _digest),
+        "doc_id LONG, n_tokens LONG, ids_sha256 STRING, decoded_sha256 STRING, starts_sha256 STRING")
 
 
 def token_round_trip_from(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode the ids again, as digests to compare with the texts."""
     ranks_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return digests(decode(encode(table.read(spark, folder, "documents"), ranks_file), ranks_file))
+    return round_trip_digests(table.read(spark, folder, "documents"), ranks_file)

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import struct
 from collections import defaultdict
 
 import duckdb
@@ -177,6 +178,10 @@ def test_tokens_equal_the_tiktoken_library_and_decode_to_the_text(documents, tex
         assert ids == model.encode_ordinary(text or "")
         assert bytes(data) == (text or "").encode()
         assert len(starts) == len(ids) and starts == sorted(starts)
+    digests = by_id(tokens.round_trip_digests(documents, path))
+    packed = lambda numbers: hashlib.sha256(struct.pack(f"<{len(numbers)}I", *numbers)).hexdigest()
+    assert digests == {k: (len(ids), packed(ids), hashlib.sha256(data).hexdigest(), packed(starts))
+                       for k, (ids, starts, data) in found.items()}
 
 
 def test_last_stage_decodes_its_ids(spark, documents, texts):
