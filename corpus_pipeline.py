@@ -40,8 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, decoded_sha256): the token ids of every document left, and a digest of the text they decode to."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY_FILE)
-    return tokens.decode(tokens.encode(docs, ranks_file), ranks_file).select(
-        "doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
+    return tokens.round_trip(docs, ranks_file).select("doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 STAGES = [
