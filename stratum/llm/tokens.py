@@ -16,8 +16,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate, chain, islice
-from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -82,55 +80,42 @@ class UnitEncoder:
     Most units repeat, and the library sees each only once in a while.
     """
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], pattern: str,
-                 offsets: bool):
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], pattern: str):
         from tokenizers.models import BPE
         self._model = BPE(vocab=vocabulary, merges=merges)
         self._pieces = regex.compile(pattern.replace(r"[^\s", f"[^{_WHITE}").replace(r"\s", f"[{_WHITE}]")
                                      .replace(r"\S", f"[^{_WHITE}]"))
         self._characters = dict(enumerate(byte_characters()))
-        self._offsets = offsets
+        self._sizes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+        self._sizes[list(vocabulary.values())] = [len(name) for name in vocabulary]
         self._known: dict[str, bytes] = {}
 
     def _encode(self, unit: str) -> bytes:
-        """The ids of one unit, each followed by the characters from its token's start to the next if offsets are asked for."""
-        ids, starts, at = [], [], 0
-        for piece in self._pieces.findall(unit):
-            data = piece.encode()
-            tokens = self._model.tokenize(data.decode("latin-1").translate(self._characters))
-            ids += [token.id for token in tokens]
-            if not self._offsets:
-                continue
-            first = accumulate((len(token.value) for token in tokens), initial=0)
-            if len(data) > len(piece):  # a byte belongs to the character whose first byte came last
-                character = [*accumulate((b & 0xC0 != 0x80 for b in data), initial=-1)][1:]
-                first = (character[byte] for byte in islice(first, len(tokens)))
-            starts += [at + k for k in islice(first, len(tokens))]
-            at += len(piece)
-        if self._offsets:
-            ids = chain.from_iterable(zip(ids, map(sub, [*starts[1:], at], starts)))
-        return array("i", ids).tobytes()
-
-    def __call__(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids, and if asked for the character where each token starts, for every text."""
+        """The ids of one unit, 32 bits each."""
+        spelled = (piece.encode().decode("latin-1").translate(self._characters) for piece in self._pieces.findall(unit))
+        return array("i", [token.id for name in spelled for token in self._model.tokenize(name)]).tobytes()
+
+    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of every text."""
         split = [_UNIT.findall(text) for text in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
         for unit in set().union(*split) - self._known.keys():
             self._known[unit] = self._encode(unit)
         for units in split:
-            found = np.frombuffer(b"".join([self._known[unit] for unit in units]), dtype=np.int32)
-            if self._offsets:
-                steps = found[1::2]
-                yield found[::2], np.cumsum(steps, dtype=np.int32) - steps
-            else:
-                yield found, found[:0]
+            yield np.frombuffer(b"".join([self._known[unit] for unit in units]), dtype=np.int32)
+
+    def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
+        """The character where each token starts; a byte belongs to the character whose first byte came last."""
+        sizes = self._sizes[ids]
+        character = np.cumsum(np.frombuffer(text.encode(), dtype=np.uint8) & 0xC0 != 0x80, dtype=np.int32) - 1
+        return character[np.cumsum(sizes) - sizes]
 
 
 @lru_cache(maxsize=1)
-def _unit_encoder(ranks_data: bytes, offsets: bool) -> UnitEncoder:
+def _unit_encoder(ranks_data: bytes) -> UnitEncoder:
     """One per Python worker, kept from task to task."""
-    return UnitEncoder(*merge_rules(parse_ranks(ranks_data)), SPLIT_PATTERN, offsets)
+    return UnitEncoder(*merge_rules(parse_ranks(ranks_data)), SPLIT_PATTERN)
 
 
 def _groups(column: pa.Array) -> Iterator[pa.Array]:
@@ -143,11 +128,13 @@ def _groups(column: pa.Array) -> Iterator[pa.Array]:
 
 def _encoder(ranks_data: bytes, offsets: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all = _unit_encoder(ranks_data, offsets)
+        encoder = _unit_encoder(ranks_data)
         for batch in batches:
             done = 0
-            for texts in _groups(batch.column("text")):
-                ids, starts = zip(*encode_all(texts.to_pylist())) if len(texts) else ((), ())
+            for column in _groups(batch.column("text")):
+                texts = column.to_pylist()
+                ids = list(encoder(texts))
+                starts = list(map(encoder.starts, texts, ids)) if offsets else []
                 ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(column or [np.zeros(0, np.int32)])))
                          for column in (ids, starts)[:1 + offsets]]
