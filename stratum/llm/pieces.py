@@ -215,14 +215,13 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of every text, in order."""
-        for text in texts:
-            if len(text) > BLOCK_CHARS:
-                yield from self._encode_many(texts)
-                return
+        if any(len(text) > BLOCK_CHARS for text in texts):
+            yield from self._encode_long(texts)
+            return
         normal = self._library.normalize(texts)
         yield from self._encode_block(normal) if any(normal) else (np.zeros(0, np.int32) for _ in texts)
 
-    def _encode_many(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def _encode_long(self, texts: list[str]) -> Iterator[np.ndarray]:
         for text in texts:
             parts = self._parts(self._library.normalize(text))
             yield np.concatenate([np.zeros(0, np.int32), *(self._encode_block([part])[0] for part in parts)])
