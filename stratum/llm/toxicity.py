@@ -1,14 +1,13 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-A text is read clause by clause.  Small transducers turn words into symbols:
-insults, threats, targets (whom a clause is about), negations and reported
-speech.  Their composition is one automaton whose state says what came before,
-and an insult or threat weighs more after a target and less after a negation
-or a reporting verb.  A document's score joins the weights of its toxic clauses.
+A text is read clause by clause.  Words become symbols (insults, harm, targets,
+negations, reported speech and others), and the composed transducers of
+``stratum.llm.clauses`` weigh what the clause says with them.  A document's
+score joins the weights of its toxic clauses.
 
 Verbs such as "beat" or "kill" are ordinary words of news, history and sports.
-They are threats only where somebody announces them to a person: "I will hurt
-you", not "he beat the champion".
+They are threats only where somebody announces them to a person or urges a
+person to them: "I will hurt you", not "he beat the champion".
 
 The English seed words are a start.  The insults that a corpus really uses,
 in any language, are learned from labelled documents as words or word stems
@@ -26,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import table
+from stratum.llm import clauses, table
 from stratum.llm.labelled import fold_of, sample
 
 FOLDS, HELD_OUT = 4, 2
@@ -37,85 +36,41 @@ LEAST_PRECISION = 0.95
 LEAST_EVIDENCE = 14.0
 THRESHOLD = 0.3
 
-# Seed vocabulary of the transducers.
+# Seed vocabulary.  Verbs of harm weigh three times as much where they threaten the person addressed.
 INSULTS = {"idiot": 0.7, "idiots": 0.7, "moron": 0.7, "morons": 0.7, "imbecile": 0.7, "scum": 0.7, "vermin": 0.6,
            "bastard": 0.7, "asshole": 0.8}
-THREATS = {"kill": 0.25, "murder": 0.25, "hurt": 0.15, "destroy": 0.15, "beat": 0.1, "strangle": 0.3}
-TARGETS = {"you", "your", "yours", "u", "he", "she", "they", "them", "these", "those", "people"}
-NEGATIONS = {"not", "no", "never", "isn't", "aren't", "don't", "won't", "nobody", "without"}
-REPORTS = {"said", "says", "called", "calls", "wrote", "writes", "quoted", "quote", "claimed", "reported"}
-
-# A threat has a speaker or an intent right before its verb and a person after it.
-SPEAKERS = {"i", "we", "i'll", "we'll", "i'm", "we're"}
-INTENTS = {"will", "shall", "gonna", "going", "to", "am", "are", "wanna", "want"}
-ADDRESSED = {"you", "your", "yours", "u"}
-PERSONS = ADDRESSED | {"him", "her", "them", "these", "those", "people"}
-
-# Factor on the weight of an insult or threat, by what stands before it in the clause.
-AFTER_TARGET = {"insult": 1.2, "threat": 3.0}
-AFTER_NEGATION, AFTER_REPORT = 0.4, 0.4
+HARM = {"kill": 0.25, "murder": 0.25, "hurt": 0.15, "destroy": 0.15, "beat": 0.09, "strangle": 0.28}
 
 _CLAUSE = re.compile(r"[.!?;:\n]+")
-_WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
+_WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?|,")
 
 
 class Grammar:
-    """The composed transducers: reads a clause and gives the weight of what it says."""
+    """The vocabulary in front of the transducers: reads a clause and gives the weight of what it says."""
 
     def __init__(self, words: dict[str, float], stems: dict[str, float]):
         self.insults = {**INSULTS, **words}
         self.stems = stems
         # Words longest first, then any word that begins with a stem.
-        exact = "|".join(re.escape(w) for w in sorted({*self.insults, *THREATS}, key=len, reverse=True))
+        exact = "|".join(re.escape(w) for w in sorted({*self.insults, *HARM}, key=len, reverse=True))
         starts = "|".join(re.escape(s) for s in sorted(stems, key=len, reverse=True))
         self.trigger = re.compile(rf"\b(?:(?:{exact})\b" + (rf"|(?:{starts})" if stems else "") + ")")
 
-    def symbol(self, word: str) -> tuple[str, float]:
-        """What one word says in a clause, and how much it weighs."""
+    def readings(self, word: str) -> list[tuple[str, float]]:
+        """The symbols that a word can stand for, each with its weight."""
+        plain = (clauses.SYMBOL_OF.get(word, "word"), 1.0)
         if word in self.insults:
-            return "insult", self.insults[word]
-        if word in THREATS:
-            return "threat", THREATS[word]
+            return [("insult", self.insults[word]), plain]
+        if word in HARM:
+            return [("harm", HARM[word]), plain]
         for length in STEM_LENGTHS:
             if word[:length] in self.stems:
-                return "insult", self.stems[word[:length]]
-        for name, members in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)):
-            if word in members:
-                return name, 0.0
-        return "", 0.0
-
-    @staticmethod
-    def threat(words: list[str], at: int) -> float:
-        """Factor on the weight of the threat verb ``words[at]``: 0 where nobody is threatened."""
-        start = at
-        while start and words[start - 1] in INTENTS:
-            start -= 1
-        speaker = start > 0 and words[start - 1] in SPEAKERS
-        intent = start < at or (speaker and words[start - 1] not in ("i", "we"))
-        if at + 1 == len(words):  # the person may come first: "you I kill"
-            return AFTER_TARGET["threat"] if speaker and start > 1 and words[start - 2] in ADDRESSED else 0.0
-        if not (speaker or intent) or words[at + 1] not in PERSONS:
-            return 0.0
-        return AFTER_TARGET["threat"] if speaker and intent and not ADDRESSED.isdisjoint(words[:start - 1]) else 1.0
+                return [("insult", self.stems[word[:length]]), plain]
+        return [plain]
 
     def clause(self, clause: str) -> float:
         """The weight of the strongest statement of a clause."""
-        seen: set[str] = set()
-        best = 0.0
-        words = _WORD.findall(clause)
-        for at, word in enumerate(words):
-            name, weight = self.symbol(word)
-            if weight:
-                if name == "threat":
-                    weight *= self.threat(words, at)
-                elif "target" in seen:
-                    weight *= AFTER_TARGET[name]
-                weight *= AFTER_NEGATION if "negation" in seen else 1.0
-                weight *= AFTER_REPORT if "report" in seen else 1.0
-                best = max(best, weight)
-            elif name:
-                seen.add(name)
-        return min(best, 0.99)
+        return min(clauses.strongest([self.readings(word) for word in _WORD.findall(clause)]), 0.99)
 
     def score(self, text: str) -> tuple[float, int]:
         """The chance that any clause is toxic, each taken on its own, and the number of such clauses.
@@ -123,7 +78,7 @@ class Grammar:
         Clauses below the threshold do not add up, so a long text is not toxic
         for many harmless ones; without a toxic clause the strongest one counts.
         """
-        text = text.lower()
+        text = text.lower().replace("\u2019", "'")
         calm, mild, found, end = 1.0, 0.0, 0, -1
         for hit in self.trigger.finditer(text):
             if hit.start() < end:
