@@ -35,9 +35,12 @@ def _purchase_revenue() -> F.Column:
 # --- orders and customers -------------------------------------------------
 
 def sales_by_country_daily(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    joined = orders.join(customers.select("customer_id", "country_code"), "customer_id", "left")
-    return (joined.groupBy(F.to_date("order_ts").alias("order_date"), "country_code", "currency")
-            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("order_total").alias("revenue")))
+    """Orders are summed per customer before the join, so a customer with very many brings one row per day."""
+    per_customer = (orders.groupBy("customer_id", F.to_date("order_ts").alias("order_date"), "currency")
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("spend")))
+    return (per_customer.join(customers.select("customer_id", "country_code"), "customer_id", "left")
+            .groupBy("order_date", "country_code", "currency")
+            .agg(F.sum("orders").alias("order_count"), F.sum("spend").alias("revenue")))
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -69,13 +72,16 @@ def customer_country_counts(customers: DataFrame) -> DataFrame:
 
 
 def signup_cohort_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    joined = (orders.where(F.col("order_ts").isNotNull())
-              .join(customers.select("customer_id", "signup_date"), "customer_id", "inner"))
-    months = (F.year("order_ts") * 12 + F.month("order_ts")) - (F.year("signup_date") * 12 + F.month("signup_date"))
+    """Orders are summed per customer and month before the join."""
+    per_customer = (orders.where(F.col("order_ts").isNotNull())
+                    .groupBy("customer_id", (F.year("order_ts") * 12 + F.month("order_ts")).alias("order_month"))
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("spend")))
+    joined = per_customer.join(customers.select("customer_id", "signup_date"), "customer_id", "inner")
+    months = F.col("order_month") - (F.year("signup_date") * 12 + F.month("signup_date"))
     return (joined.groupBy(F.trunc("signup_date", "month").alias("cohort_month"),
                            months.cast("int").alias("months_since"))
-            .agg(F.countDistinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("orders"),
-                 F.sum("order_total").alias("spend")))
+            .agg(F.countDistinct("customer_id").alias("customers"), F.sum("orders").alias("orders"),
+                 F.sum("spend").alias("spend")))
 
 
 # --- events ---------------------------------------------------------------

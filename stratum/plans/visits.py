@@ -12,6 +12,8 @@ from stratum.session import new_run_folder
 from stratum.sources.tables import event_log
 from stratum.sources.warehouse import Warehouse
 
+LARGE_BASKET = 1_000  # products of a session whose pairs one task makes
+
 
 def event_properties_extra(events: DataFrame) -> DataFrame:
     """The optional properties of each event as text, '' where absent or not a JSON string."""
@@ -51,19 +53,35 @@ def campaign_revenue_daily(events: DataFrame) -> DataFrame:
                  F.countDistinct("user_id").alias("buyers")))
 
 
-def products_viewed_together(events: DataFrame) -> DataFrame:
+def _pairs_of_large_baskets(baskets: DataFrame, part: int) -> DataFrame:
+    """(product_a, product_b) of every basket, made part against part in tasks of their own."""
+    products = F.col("products")
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(products) - 1) / part).cast("int")),
+                        lambda k: F.slice(products, k * part + 1, F.lit(part)))
+    lefts = (baskets.select("session_id", parts.alias("parts"))
+             .select("session_id", "parts", F.posexplode("parts").alias("place", "left")))
+    later = F.slice("parts", F.col("place") + 1, F.size("parts"))
+    return (lefts.select("session_id", "place", "left", F.posexplode(later).alias("distance", "right"))
+            .repartition("session_id", "place", "distance")
+            .select("right", F.explode("left").alias("product_a"))
+            .select("product_a", F.explode("right").alias("product_b")).where("product_a <= product_b"))
+
+
+def products_viewed_together(events: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Pairs of products viewed in the same sessions, with their Jaccard similarity.
 
     A session shrinks to its set of products, which the catalogue bounds.
     Each product is also paired with itself, which counts its own sessions in
-    the same pass.
+    the same pass.  Sessions of more than ``large_basket`` products, such as
+    those of crawlers, have their pairs spread over tasks.
     """
     views = events.where((F.col("event_name") == "product_view") & F.col("session_id").isNotNull()
                          & (F.col("product_id") != ""))
     baskets = views.groupBy("session_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    firsts = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    large = F.size("products") > large_basket
+    firsts = baskets.where(~large).select("products", F.posexplode("products").alias("place", "product_a"))
     pairs = firsts.select("product_a", F.explode(F.slice("products", F.col("place") + 1, F.size("products")))
-                          .alias("product_b"))
+                          .alias("product_b")).union(_pairs_of_large_baskets(baskets.where(large), large_basket))
     counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
     own = F.when(F.col("product_a") == F.col("product_b"), F.col("sessions"))
     return (counts.withColumn("sessions_a", F.max(own).over(Window.partitionBy("product_a")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stratum.plans import backfill, gold, landing, reports, silver
+from stratum.plans import backfill, gold, landing, reports, silver, visits
 from stratum.plans.incremental import write_bronze_events
 from stratum.sources.tables import event_lines, event_log
 from stratum.sources.warehouse import Warehouse
@@ -36,3 +36,16 @@ def test_a_repeated_backfill_changes_nothing(spark, tiny, scratch):
     assert warehouse.read("silver", "fct_events").exceptAll(rebuilt).count() == 0
     funnel = warehouse.read("gold", "mart_funnel_daily")
     assert sorted(map(tuple, funnel.collect())) == sorted(map(tuple, gold.mart_funnel_daily(rebuilt).collect()))
+
+
+def test_pairs_of_large_sessions_are_spread_and_equal(spark, tiny):
+    events = silver.fct_events(event_log(spark, tiny)).cache()
+    whole = sorted(map(tuple, visits.products_viewed_together(events).collect()))
+    assert whole and all(whole == sorted(map(tuple, visits.products_viewed_together(events, part).collect()))
+                         for part in (1, 2))
+
+
+def test_orders_are_summed_before_they_meet_customers(spark, tiny):
+    for report in (reports.sales_by_country_daily_from, reports.signup_cohort_orders_from):
+        plan = plan_of(report(spark, tiny))
+        assert "Aggregate" in plan[plan.index("Join"):]
