@@ -113,7 +113,7 @@ def _once(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the words (runs of a-z and 0-9), in order."""
-    return F.transform(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), ""), lambda w: F.xxhash64(w))
 
 
 def shingles(words: Column, length: int = SHINGLE) -> Column:

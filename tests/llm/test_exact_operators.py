@@ -17,7 +17,7 @@ import pytest
 
 import corpus_pipeline
 from stratum.llm import (benchmarks, exact_copies, licenses, near_copies, passages, repeated_bytes, sharding, table,
-                         tokens)
+                         tokens, toxicity)
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, keep_id STRING, key STRING, first INT"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -224,6 +224,21 @@ def test_licenses_that_differ_in_one_word(spark):
         (6, "GPL-3.0")]
 
 
+def test_every_license_notice_is_found_where_it_stands(spark):
+    words = lambda text: re.findall("[a-z0-9]+", text.lower())
+    runs = lambda found, n: {tuple(found[k:k + n]) for k in range(len(found) - n + 1)}
+    notices = {text: name for name, texts in licenses.NOTICES.items() for text in texts}
+    documents = {n: f"('The {'plain ' * (n % 9)}text': {notice}; and so on)" for n, notice in enumerate(notices)}
+    found = licenses.license_notices(spark.createDataFrame([*documents.items()], "doc_id LONG, text STRING")).collect()
+    places = {(r.doc_id, r.notice): (r.word, r.containment) for r in found}
+    for n, notice in enumerate(notices):
+        assert places[n, notice] == (n % 9 + 2, 1.0)
+    for r in found:  # what else is found must hold four fifths of its notice too
+        size = min(len(words(r.notice)), licenses.SHINGLE)
+        wanted = runs(words(r.notice), size)
+        assert len(wanted & runs(words(documents[r.doc_id]), size)) >= 0.8 * len(wanted)
+
+
 def test_shards_are_even_and_stay_when_one_leaves():
     names = [f"s{k}" for k in range(20)]
     full, less = sharding.fill_slots(names, 5003), sharding.fill_slots(names[:-1], 5003)
@@ -233,6 +248,21 @@ def test_shards_are_even_and_stay_when_one_leaves():
     assert moved < 3 * 5003 / 20
 
 
+def test_slots_go_to_the_first_that_prefers_them():
+    names, slots = ["a", "b", "c", "d"], 101
+    preferences = []
+    for name in names:
+        digest = hashlib.sha256(name.encode()).digest()
+        first, step = int.from_bytes(digest[:8], "big") % slots, int.from_bytes(digest[8:16], "big") % (slots - 1) + 1
+        preferences.append([(first + k * step) % slots for k in range(slots)])
+    assert all(sorted(order) == list(range(slots)) for order in preferences)
+    owner = {}
+    while len(owner) < slots:
+        turn = len(owner) % len(names)
+        owner[next(slot for slot in preferences[turn] if slot not in owner)] = names[turn]
+    assert sharding.fill_slots(names, slots) == [owner[slot] for slot in range(slots)]
+
+
 def test_every_document_has_one_shard(documents, texts):
     found = by_id(sharding.place(documents, "doc_id"))
     assert found.keys() == texts.keys()
@@ -254,3 +284,17 @@ def test_rows_without_an_id_are_kept(spark):
     rows = spark.createDataFrame([(None, "a"), (1, "a"), (2, "b")], "doc_id LONG, text STRING")
     gone = spark.createDataFrame([(1,)], "id LONG")
     assert sorted(r.text for r in table.without(rows, gone).collect()) == ["a", "b"]
+
+
+def test_cleaning_drops_what_it_should_and_nothing_else(spark):
+    base = " ".join(f"w{k}" for k in range(60))
+    passage = "the river that crosses the old town was frozen for ten weeks"
+    rows = [(1, base, "en"), (2, base + " more", "en"), (3, "A calm text.", "de"), (4, "You are an idiot.", "en"),
+            (5, f"So {passage} then", None), (6, None, "en"), (7, "", None), (None, "You are an idiot.", "fr")]
+    documents = spark.createDataFrame(rows, "doc_id LONG, text STRING, score STRING")
+    labels = spark.createDataFrame([], "doc_id LONG, toxic INT, quality INT")
+    benchmark = spark.createDataFrame([("q1", passage), ("q2", None), ("q3", "")], "item_id STRING, text STRING")
+    for kept, gone in ((toxicity.drop_toxic(documents, labels), 4), (near_copies.drop_near_copies(documents), 2),
+                       (benchmarks.drop_contaminated(documents, benchmark), 5)):
+        assert kept.columns == documents.columns
+        assert sorted(map(tuple, kept.collect()), key=repr) == sorted((r for r in rows if r[0] != gone), key=repr)
