@@ -11,6 +11,7 @@ Readers always see a complete version, old or new.
   the folders of all others, so a late event rewrites its days, not history.
 * ``append`` adds the folders of one load under a tag; appending the same tag
   again replaces that load, which makes replayed stream batches idempotent.
+* ``fold`` puts many small loads together as one, for fewer and larger files.
 
 Tables that belong together switch together: a release names one version of
 each.  A warehouse reads the tables that its current release names in those
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PART = "_part"
+FILES_PER_FOLDER = 1000
 
 # With these settings Spark answers counts from the footers of Parquet files.
 _FOOTER_COUNTS = {"spark.sql.parquet.aggregatePushdown": "true",
@@ -49,16 +51,26 @@ class NumberedFiles:
         self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _file(self, number: int, prefix: str = "", suffix: str = ""):
+        """Records lie in folders of FILES_PER_FOLDER, so that finding the latest lists few names."""
+        return self._Path(f"{self.folder}/{number // FILES_PER_FOLDER:06d}/{prefix}{number:09d}.json{suffix}")
+
+    def _names(self, folder) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.listStatus(folder)]
+
     def latest(self) -> int:
         """The greatest number, 0 if there is none."""
-        folder = self._Path(self.folder)
-        if not self._fs.exists(folder):
+        if not self._fs.exists(self._Path(self.folder)):
             return 0
-        names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        for part in sorted(self._names(self._Path(self.folder)), reverse=True):
+            # A writer that stopped early may have left a folder without any record.
+            numbers = [int(name[:-5]) for name in self._names(self._Path(f"{self.folder}/{part}")) if name.endswith(".json")]
+            if numbers:
+                return max(numbers)
+        return 0
 
     def read(self, number: int) -> dict:
-        stream = self._fs.open(self._Path(f"{self.folder}/{number:09d}.json"))
+        stream = self._fs.open(self._file(number))
         try:
             return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
         finally:
@@ -66,11 +78,11 @@ class NumberedFiles:
 
     def publish(self, record: dict) -> int:
         number = self.latest() + 1
-        tmp = self._Path(f"{self.folder}/.{number:09d}.json.{uuid.uuid4().hex}")
+        tmp = self._file(number, ".", f".{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
         out.write(bytearray(json.dumps(record).encode("utf-8")))
         out.close()
-        if not self._fs.rename(tmp, self._Path(f"{self.folder}/{number:09d}.json")):
+        if not self._fs.rename(tmp, self._file(number)):
             raise RuntimeError(f"another writer published number {number} in {self.folder}")
         return number
 
@@ -157,6 +169,15 @@ class Table:
             entries[f"{tag}/{value}"] = folder
         return self._publish({"schema": df.schema.jsonValue(), "entries": entries})
 
+    def fold(self, tags: Iterable[str], into: str, partition_by: str | Column | None = None,
+             sort_within: Iterable[str] | None = None) -> int:
+        """Store the rows of several loads as one load under the tag ``into``; no row changes."""
+        tags, current = set(tags), self.manifest()
+        entries = {k: v for k, v in current["entries"].items() if k.rpartition("/")[0] not in tags}
+        for value, folder in self._write_folder(self.read(tags=tags), partition_by, sort_within).items():
+            entries[f"{into}/{value}"] = folder
+        return self._publish({"schema": current["schema"], "entries": entries})
+
     # -- reading ----------------------------------------------------------
     def read(self, schema: StructType | None = None, partitions: Iterable[str] | None = None,
              tags: Iterable[str] | None = None) -> DataFrame:
@@ -195,6 +216,10 @@ class Table:
         manifest = self.manifest() or {"entries": {}}
         return sorted(manifest["entries"])
 
+    def tags(self) -> list[str]:
+        """The tags of all loads appended."""
+        return sorted({key.rpartition("/")[0] for key in self.partitions() if "/" in key})
+
     def loads_of(self, values: Iterable[str]) -> dict[str, int]:
         """Over how many loads each partition value is spread."""
         counts = Counter(map(_partition, self.partitions()))

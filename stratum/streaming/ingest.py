@@ -16,6 +16,7 @@ aggregation, whose state is checkpointed with the query.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ from stratum.sources import event_lines as lines_codec
 from stratum.sources.warehouse import Table, Warehouse
 
 DEFAULT_INTERVAL = "5 minutes"
+FOLDED = 32  # loads of micro-batches that are put together as one
+_BATCH_LOAD = re.compile(r"b(\d{12})(\+\d+)?")  # of one batch, or of so many from there on
 
 
 @dataclass(frozen=True)
@@ -82,8 +85,26 @@ def _bronze_events(warehouse: Warehouse) -> Table:
     return warehouse.table("bronze", "events")
 
 
+def _append(table: Table, rows: DataFrame, batch_id: int, **layout) -> None:
+    """Append one micro-batch, and fold earlier ones so that a table of many batches keeps few loads.
+
+    Every FOLDED batches become one load, every FOLDED such loads a larger one,
+    and so on: a row is written again once a level, and the loads of a year of
+    batches stay below a hundred.  Only batches before this one are folded.
+    They are committed, so none of them can come again.
+    """
+    table.append(rows, _tag(batch_id), **layout)
+    size = 1
+    while batch_id and batch_id % (size * FOLDED) == 0:
+        size *= FOLDED
+    earlier = range(batch_id - size, batch_id)
+    loads = [tag for tag in table.tags() if (name := _BATCH_LOAD.fullmatch(tag)) and int(name[1]) in earlier]
+    if size > 1 and len(loads) > 1:
+        table.fold(loads, f"{_tag(earlier.start)}+{size}", **layout)
+
+
 def _append_bronze(table: Table, rows: DataFrame, batch_id: int) -> None:
-    table.append(rows, _tag(batch_id), partition_by=month_key("event_ts"), sort_within=EVENT_SORT)
+    _append(table, rows, batch_id, partition_by=month_key("event_ts"), sort_within=EVENT_SORT)
 
 
 def land_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
@@ -94,7 +115,7 @@ def land_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFra
         accepted = lines_codec.accepted_events(decoded, F.col("received_at"), "nifi_http")
         _append_bronze(_bronze_events(warehouse), accepted, batch_id)
         rejected = decoded.where(F.col("reason").isNotNull()).select(*lines_codec.QUARANTINE_COLUMNS)
-        warehouse.table("bronze", "event_rejects").append(rejected, _tag(batch_id))
+        _append(warehouse.table("bronze", "event_rejects"), rejected, batch_id)
     finally:
         decoded.unpersist()
     return accepted
@@ -187,7 +208,7 @@ def reject_count_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
     quarantine = warehouse.table("bronze", "event_rejects")
 
     def keep_lines(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch.select(*lines_codec.QUARANTINE_COLUMNS), _tag(batch_id))
+        _append(quarantine, batch.select(*lines_codec.QUARANTINE_COLUMNS), batch_id)
 
     lines_query = _start(rejected.writeStream.foreachBatch(keep_lines), settings, "quarantine")
     writer = counts.writeStream.outputMode("complete").foreachBatch(
