@@ -5,8 +5,10 @@ all patterns and reads each text once; a hit is traced back to the words, and
 so to the characters, of the original text.
 
 The benchmark is split into blocks by the hash of the item, and a task holds
-the automaton of one block at a time.  A large benchmark therefore costs more
-passes over each batch of texts and no more memory than its own text.
+the automaton of one block at a time.  The text of up to ``PASS_BYTES`` of items
+is broadcast at once.  A larger benchmark is searched in several passes over
+the documents, each of which adds to what the one before found, so neither the
+driver nor a task ever holds more of it.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import table
+from stratum.llm.steps import settle
 
 WINDOW = 10
 BLOCK_BYTES = 1 << 18
+PASS_BYTES = 1 << 26
 
 # Lower-cases A-Z and turns every other ASCII byte that is neither letter nor digit into a space.
 _NORMAL = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -63,6 +67,8 @@ def _spans(original: bytes, hit: np.ndarray) -> list[dict[str, int]]:
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_HITS = pa.list_(pa.list_(pa.int64()))
+_CARRIED = "doc_id LONG, text STRING, hits ARRAY<ARRAY<LONG>>, items ARRAY<STRING>"
 _SCHEMA = "doc_id LONG, n_words LONG, n_hit LONG, items ARRAY<STRING>, spans ARRAY<STRUCT<start: INT, end: INT>>"
 
 
@@ -80,21 +86,41 @@ def _hit_words(line: str, found: list[tuple[int, int]]) -> np.ndarray:
     return np.cumsum(change)[:-1] > 0
 
 
-def _scanner(blocks):
+def _search(lines: list[str], blocks: Iterator, found: list[list], items: list[set]) -> None:
+    """Add the hits of every automaton to what was found in each line."""
+    for machine in blocks:
+        for row, line in enumerate(lines):
+            for end, (size, ids) in machine.iter(line):
+                found[row].append((end, size))
+                items[row].update(ids)
+
+
+def _scanner(blocks, last: bool):
+    """One pass over the documents; all but the last hand on the texts with what was found so far."""
+    held = {}  # the automaton last used, by block
+
+    def machines() -> Iterator:
+        for number, block in enumerate(blocks.value):
+            if number not in held:
+                held.clear()  # freed before the next is built
+                held[number] = _automaton(_patterns(block))
+            yield held[number]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = machine = None
         for batch in batches:
             originals = [text.as_py().encode() for text in batch.column(1)]
             lines = [_line(text) for text in originals]
-            found, items = [[] for _ in lines], [set() for _ in lines]
-            for block in range(len(blocks.value)):
-                if held != block:
-                    machine = None  # freed before the next is built
-                    held, machine = block, _automaton(_patterns(blocks.value[block]))
-                for row, line in enumerate(lines):
-                    for end, (size, ids) in machine.iter(line):
-                        found[row].append((end, size))
-                        items[row].update(ids)
+            if batch.num_columns > 2:
+                found, items = batch.column(2).to_pylist(), [set(ids) for ids in batch.column(3).to_pylist()]
+            else:
+                found, items = [[] for _ in lines], [set() for _ in lines]
+            _search(lines, machines(), found, items)
+            if not last:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).cast(pa.int64()), batch.column(1), pa.array(found, _HITS),
+                     pa.array([sorted(ids) for ids in items], pa.list_(pa.string()))],
+                    ["doc_id", "text", "hits", "items"])
+                continue
             rows = []
             for doc_id, original, line, hits, ids in zip(batch.column(0).to_pylist(), originals, lines, found, items):
                 hit = _hit_words(line, hits) if hits else np.zeros(0, dtype=bool)
@@ -109,7 +135,7 @@ def _scanner(blocks):
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                    text_column: str = "text", item_column: str = "item_id", item_text: str = "text",
-                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """What every document shares with benchmark items.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z
@@ -123,15 +149,21 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_column: str =
     "None".  Repeated rows stay repeated.
     """
     spark = documents.sparkSession
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text")).where("text IS NOT NULL")
+    items = (benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text"))
+             .where("text IS NOT NULL").distinct())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = -(-size // block_bytes) or 1
-    block = F.pmod(F.xxhash64("item", "text"), F.lit(count))
-    blocks: list[list[tuple]] = [[] for _ in range(count)]
-    for n, item, text in items.select(block, "item", "text").collect():
-        blocks[n].append((item, text))
-    return table.texts(documents, id_column, text_column).mapInArrow(
-        _scanner(spark.sparkContext.broadcast(blocks)), _SCHEMA)
+    count, at_once = -(-size // block_bytes) or 1, max(1, pass_bytes // block_bytes)
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(count)))
+    found = table.texts(documents, id_column, text_column)
+    for first in range(0, count, at_once):
+        blocks: list[list[tuple]] = [[] for _ in range(first, min(first + at_once, count))]
+        for item, text, block in numbered.where(F.col("block").between(first, first + at_once - 1)).collect():
+            blocks[block - first].append((item, text))
+        last = first + at_once >= count
+        found = found.mapInArrow(_scanner(spark.sparkContext.broadcast(blocks), last), _SCHEMA if last else _CARRIED)
+        if not last:
+            found = settle(found)
+    return found
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -139,8 +139,8 @@ def test_large_clusters_are_searched_in_blocks(documents, monkeypatch):
     assert by_id(near_copies.near_copies(documents)) == whole
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 18, 200])
-def test_benchmark_hits_equal_brute_force(spark, documents, texts, block_bytes):
+@pytest.mark.parametrize("block_bytes, pass_bytes", [(1 << 18, 1 << 26), (200, 1 << 26), (200, 400)])
+def test_benchmark_hits_equal_brute_force(spark, documents, texts, block_bytes, pass_bytes):
     item = lambda k, a, b: " - ".join((texts[k] or "").split()[a:b])
     items = [("long", item(11, 45, 60)), ("short", "A; b, c"), ("none", "..."), (None, None), ("same", item(11, 45, 60)),
              ("absent", "these words are in no text at all anywhere here today"), ("other", item(8, 100, 130))]
@@ -161,7 +161,7 @@ def test_benchmark_hits_equal_brute_force(spark, documents, texts, block_bytes):
                     names |= patterns[p]
         expected[doc_id] = (len(own), sum(hit), sorted(names))
     benchmark = spark.createDataFrame(items, "item_id STRING, text STRING")
-    found = by_id(benchmarks.benchmark_hits(documents, benchmark, block_bytes=block_bytes))
+    found = by_id(benchmarks.benchmark_hits(documents, benchmark, block_bytes=block_bytes, pass_bytes=pass_bytes))
     assert {k: v[:3] for k, v in found.items()} == expected
     spans = {k: [normal(texts[k][s.start:s.end]) for s in v[3]] for k, v in found.items()}
     assert {k: sum(map(len, v)) for k, v in spans.items()} == {k: v[1] for k, v in expected.items()}
