@@ -1,17 +1,19 @@
 """Incremental maintenance: merge new bronze rows instead of rebuilding.
 
 Events merge through their stored states (see ``event_state``).  Orders merge
-through the latest raw row of each parsed order id, kept in hash partitions, so
-a load rewrites only the partitions of its orders.  Each step equals a full
-rebuild, and repeating it changes nothing.
+through the latest raw row of each parsed order id, kept in layers, so a load
+writes its own rows and seldom older ones.  Each step equals a full rebuild, and
+repeating it changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratum import schemas
 from stratum.operators.dedupe import latest_row
@@ -19,12 +21,12 @@ from stratum.functions.parse import month_key, parse_id
 from stratum.plans import silver
 from stratum.plans.event_state import EVENT_SORT, merge_events
 from stratum.plans.sql_fragments import FCT_EVENTS_CTE, MART_FUNNEL_CTE, with_ctes
-from stratum.session import new_run_folder, shared_root
+from stratum.session import new_run_folder
 from stratum.sources.tables import event_log, order_loads
 from stratum.sources.warehouse import Table, Warehouse
 
 DEFAULT_CUTOFF = dt.datetime(2026, 5, 1)
-ORDER_PARTITIONS = 16  # of the order state; one should hold about 100 MB
+LAYERS = 8  # of one level of the order state that are merged into one
 
 
 def _split(spark: SparkSession, folder: str, cutoff: dt.datetime):
@@ -66,34 +68,39 @@ def late_event_restatement_from(spark: SparkSession, folder: str,
 
 # --- orders upsert ---------------------------------------------------------
 
-def _order_rank() -> list:
-    return [F.col("loaded_at").desc()] + [F.col(c).desc() for c in schemas.ORDER_FIELDS]
-
-
-def _order_partition() -> Column:
-    return F.pmod(F.xxhash64("_key"), F.lit(ORDER_PARTITIONS)).cast("string")
+def _latest_orders(rows: DataFrame) -> DataFrame:
+    """The raw row of each parsed order_id that came with the newest load; ties rank as in fct_orders."""
+    order = [F.col(c).desc() for c in ("loaded_at", *schemas.ORDER_FIELDS)]
+    return latest_row(rows.withColumn("_key", parse_id("order_id")), ["_key"], order).drop("_key")
 
 
 def upsert_loads(loads: DataFrame, table: Table) -> int:
     """Merge the rows of one or more loads into the order state (raw rows by parsed order_id).
 
     A new row replaces the stored row of its key unless the stored row came
-    from a newer load; ties rank as in fct_orders.  The merge is the latest
-    row over both, so loads may come in any order and more than once.  Only the
-    partitions that hold an order of the loads are read and written.
+    from a newer load, so loads may come in any order and more than once.  The
+    rows of a load become a layer of the table, and LAYERS layers of one level
+    are merged into one of the next: a row is written once a level, however
+    many loads follow.  ``merged_orders`` reads the table.
     """
-    new = latest_row(loads.withColumn("_key", parse_id("order_id")), ["_key"], _order_rank()).checkpoint()
-    touched = sorted(row[0] for row in new.select(_order_partition()).distinct().collect())
-    both = table.read(new.schema, partitions=touched).unionByName(new)
-    return table.replace_partitions(latest_row(both, ["_key"], _order_rank()), touched, _order_partition())
+    version = table.append(_latest_orders(loads), f"0-{uuid.uuid4().hex}")
+    level = 0
+    while len(full := [tag for tag in table.at(version).tags() if tag.startswith(f"{level}-")]) >= LAYERS:
+        level += 1
+        version = table.at(version).fold(full, f"{level}-{uuid.uuid4().hex}", merge=_latest_orders)
+    return version
+
+
+def merged_orders(table: Table, schema: StructType) -> DataFrame:
+    """The order table after all loads merged so far: the latest raw row of each parsed order_id."""
+    return _latest_orders(table.read(schema))
 
 
 def upsert_orders(orders: DataFrame, table: Table) -> DataFrame:
     """Apply every load of ``orders`` in loaded_at order, writing the table after each."""
-    shared_root(orders.sparkSession)
     for load in orders.select("load_id", "loaded_at").distinct().orderBy("loaded_at", "load_id").collect():
         upsert_loads(orders.where(F.col("load_id") == load.load_id), table)
-    return silver.type_orders(table.read(orders.withColumn("_key", parse_id("order_id")).schema))
+    return silver.type_orders(merged_orders(table, orders.schema))
 
 
 def upsert_orders_from(spark: SparkSession, folder: str) -> DataFrame:
