@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratum import schemas
 from stratum.functions.parse import month_key
+from stratum.operators.spread import spread
 from stratum.plans.event_state import EVENT_SORT, day_key, merge_events
 from stratum.session import configure
 from stratum.sources import event_lines as lines_codec
@@ -33,6 +34,7 @@ from stratum.sources.warehouse import Table, Warehouse
 
 DEFAULT_INTERVAL = "5 minutes"
 FOLDED = 32  # loads of micro-batches that are put together as one
+LINES_PER_TASK = 50_000  # decoded lines are wide: some 40 MB
 _BATCH_LOAD = re.compile(r"b(\d{12})(\+\d+)?")  # of one batch, or of so many from there on
 
 
@@ -110,7 +112,8 @@ def _append_bronze(table: Table, rows: DataFrame, batch_id: int) -> None:
 def land_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
     """Decode one micro-batch of raw lines, append accepted rows to bronze
     events and rejected lines to the quarantine; returns the accepted rows."""
-    decoded = lines_codec.with_decoded(batch).persist()
+    # A large file may reach one task whole; its lines are decoded and kept by many.
+    decoded = lines_codec.with_decoded(spread(batch, rows_per_task=LINES_PER_TASK)).persist()
     try:
         accepted = lines_codec.accepted_events(decoded, F.col("received_at"), "nifi_http")
         _append_bronze(_bronze_events(warehouse), accepted, batch_id)

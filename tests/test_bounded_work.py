@@ -37,3 +37,13 @@ def test_loads_do_not_write_earlier_orders_again(spark, scratch, monkeypatch):
     again = incremental.merged_orders(table, orders.schema)
     assert rows(silver.type_orders(again)) == merged
     assert again.select(parse_id("order_id")).distinct().count() == 122
+
+
+def test_lines_of_one_file_are_decoded_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
+    body = '{"event_id": "00000000-0000-4000-8000-%012d", "event_ts": "2026-03-01T10:00:00Z"}'
+    lines = spark.createDataFrame([(k, "a.jsonl", k, dt.datetime(2026, 3, 2), body % k) for k in range(400)],
+                                  schemas.EVENT_LINES).coalesce(1)
+    accepted = ingest.land_batch(lines, 0, Warehouse(spark, scratch))
+    largest = accepted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert accepted.count() == 400 and largest <= 20
