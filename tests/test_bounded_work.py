@@ -39,6 +39,32 @@ def test_loads_do_not_write_earlier_orders_again(spark, scratch, monkeypatch):
     assert again.select(parse_id("order_id")).distinct().count() == 122
 
 
+def sessions(spark):
+    start = dt.datetime(2026, 3, 1)
+    return spark.createDataFrame(
+        [(f"s{s}", f"u{s % 9}", name, start + dt.timedelta(hours=s, minutes=m), "p", 1.0)
+         for s in range(40) for m, name in enumerate(["page_view", "add_to_cart", "purchase"][:1 + s % 3])],
+        "session_id string, user_id string, event_name string, event_ts timestamp_ntz, product_id string, revenue double")
+
+
+def times_computed(spark, learn) -> float:
+    """How often a learner computes each of its events."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    events = sessions(spark)
+    learn(events.mapInArrow(count, events.schema)).collect()
+    return seen.value / events.count()
+
+
+def test_propensity_computes_its_events_once(spark):
+    assert times_computed(spark, behaviour.purchase_propensity) == 1
+
+
 def test_lines_of_one_file_are_decoded_by_many_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
     body = '{"event_id": "00000000-0000-4000-8000-%012d", "event_ts": "2026-03-01T10:00:00Z"}'
