@@ -65,6 +65,10 @@ def test_propensity_computes_its_events_once(spark):
     assert times_computed(spark, behaviour.purchase_propensity) == 1
 
 
+def test_segments_compute_their_events_once(spark):
+    assert times_computed(spark, lambda events: behaviour.user_segments(events, k=2)) == 1
+
+
 def test_lines_of_one_file_are_decoded_by_many_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
     body = '{"event_id": "00000000-0000-4000-8000-%012d", "event_ts": "2026-03-01T10:00:00Z"}'
