@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.parse import millis_between, parse_id, strip_unicode
+from stratum.operators.spread import spread
 from stratum.plans import silver
 from stratum.plans.sql_fragments import DIM_CUSTOMER_CTE, FCT_EVENTS_CTE, FCT_ORDERS_CTE, with_ctes
 from stratum.sources.tables import customer_loads, event_log, order_loads
@@ -223,12 +224,16 @@ def _lag_ms() -> F.Column:
 
 
 def event_versions(raw_events: DataFrame) -> DataFrame:
-    keyed = raw_events.withColumn("event_id", F.lower("event_id"))
-    whole_row = F.struct(*[F.col(c) for c in raw_events.columns])
-    return (keyed.groupBy("event_id")
-            .agg(F.count(F.lit(1)).alias("deliveries"), F.countDistinct(whole_row).alias("distinct_rows"),
-                 F.min("ingest_ts").alias("first_ingest_ts"), F.max("ingest_ts").alias("last_ingest_ts"),
-                 F.countDistinct(F.to_date("event_ts")).alias("days"))
+    """Rows meet by event once, in tasks of bounded size; equal rows are counted before their event is."""
+    keyed = spread(raw_events.withColumn("event_id", F.lower("event_id")), "event_id")
+    versions = keyed.groupBy(*raw_events.columns).agg(F.count(F.lit(1)).alias("deliveries"))
+    days = (versions.groupBy("event_id", F.to_date("event_ts").alias("day"))
+            .agg(F.sum("deliveries").alias("deliveries"), F.count(F.lit(1)).alias("distinct_rows"),
+                 F.min("ingest_ts").alias("first_ingest_ts"), F.max("ingest_ts").alias("last_ingest_ts")))
+    return (days.groupBy("event_id")
+            .agg(F.sum("deliveries").alias("deliveries"), F.sum("distinct_rows").alias("distinct_rows"),
+                 F.min("first_ingest_ts").alias("first_ingest_ts"), F.max("last_ingest_ts").alias("last_ingest_ts"),
+                 F.count("day").alias("days"))
             .where(F.col("deliveries") > 1))
 
 

@@ -69,6 +69,16 @@ def test_segments_compute_their_events_once(spark):
     assert times_computed(spark, lambda events: behaviour.user_segments(events, k=2)) == 1
 
 
+def test_event_versions_keep_rows_single(spark):
+    at = [dt.datetime(2026, 3, day) for day in (1, 2, 3)]
+    events = spark.createDataFrame(
+        [("A", at[0], "x", None, None, "", at[1], "seed", None)] * 2 + [("a", at[1], "x", "u", None, "", at[2], "seed", None),
+         ("b", at[0], "x", None, None, "", at[1], "seed", None)], schemas.EVENT_LOG)
+    report = reports.event_versions(events)
+    assert rows(report) == [("a", 3, 2, at[1], at[2], 2)]
+    assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lines_of_one_file_are_decoded_by_many_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
     body = '{"event_id": "00000000-0000-4000-8000-%012d", "event_ts": "2026-03-01T10:00:00Z"}'
