@@ -23,7 +23,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,21 +127,27 @@ def _add(table: Table, rows: DataFrame, key: Column, touched: list[str], fold: C
     return table.at(version).replace_partitions(fold(table.at(version).read(partitions=spread)), spread, key)
 
 
-def _state_changes(states: Table, batch: DataFrame) -> tuple[DataFrame, bool, list[str], int]:
-    """States of the batch's events that change: (event_id, old, latest, user, session).
+def state_changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """(event_id, old, latest, user, session): the states that bronze rows change, given the stored states.
 
-    Also whether they are few, the partitions opened, and their number in all.
+    Each row is shuffled once, a stored state as it is stored.
     """
-    new = states_of(batch).checkpoint()
-    few, count = new.count() <= BROADCAST_ROWS, _partition_count(states)
-    touched = _keys_of(new, _partition(count))
-    known = states.read(_packed(new).schema, partitions=touched)
-    before = _merged(_unpacked(_only(known, new.select("event_id"), "left_semi", few)))
+    before = _merged(_unpacked(stored.repartition("event_id")))
     old = before.select("event_id", F.struct("latest", "user", "session").alias("old"))
     merged = [F.greatest(F.col(c), F.col(f"old.{c}")).alias(c) for c in ("latest", "user", "session")]
-    after = new.join(old, "event_id", "left").select("event_id", "old", *merged)
-    changed = after.where(~F.struct("latest", "user", "session").eqNullSafe(F.col("old")))
-    return changed.checkpoint(), few, touched, count
+    after = states_of(batch).join(old, "event_id", "left").select("event_id", "old", *merged)
+    return after.where(~F.struct("latest", "user", "session").eqNullSafe(F.col("old")))
+
+
+def _changes_in(states: Table, batch: DataFrame) -> tuple[DataFrame, bool, list[str], int]:
+    """The changes of a batch, whether they are few, the partitions opened, and their number in all."""
+    count, ids = _partition_count(states), batch.select(F.lower("event_id").alias("event_id"))
+    sizes = dict(ids.groupBy(_partition(count)).count().collect())
+    few, touched = sum(sizes.values()) <= BROADCAST_ROWS, sorted(sizes)
+    stored = states.read(_packed(states_of(batch)).schema, partitions=touched)
+    if few:
+        stored = stored.join(F.broadcast(ids.distinct()), "event_id", "left_semi")
+    return state_changes(batch, stored).checkpoint(), few, touched, count
 
 
 def signed_events(changes: DataFrame) -> DataFrame:
@@ -151,32 +156,31 @@ def signed_events(changes: DataFrame) -> DataFrame:
     return events_of(changes).withColumn("sign", F.lit(1)).unionByName(was)
 
 
-def _member_changes(signed: DataFrame) -> DataFrame:
+def member_changes(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """By how much the count of each member changes, next to its count so far: (keys, known, change).
+
+    ``members`` are the counts so far on the days concerned.
+    """
     kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(column).alias("member"))
                       for kind, column in (("session", "session_id"), ("user", "user_id"))))
-    members = signed.select(F.to_date("event_ts").alias("event_date"), "event_name", F.inline(kinds), "sign")
-    return _net_members(members.where("member IS NOT NULL").withColumnRenamed("sign", "n"))
+    zero = F.lit(0).cast("bigint")
+    changed = (signed.select(F.to_date("event_ts").alias("event_date"), "event_name", F.inline(kinds), zero.alias("known"),
+                             F.col("sign").cast("bigint").alias("change")).where("member IS NOT NULL"))
+    known = members.select(*_MEMBER_KEYS, F.col("n").alias("known"), zero.alias("change"))
+    return (changed.unionByName(known).groupBy(*_MEMBER_KEYS)
+            .agg(F.sum("known").alias("known"), F.sum("change").alias("change")).where("change <> 0"))
 
 
 def _net_members(members: DataFrame) -> DataFrame:
     return members.groupBy(*_MEMBER_KEYS).agg(F.sum("n").alias("n")).where("n <> 0")
 
 
-def funnel_changes(signed: DataFrame, member_changes: DataFrame, members: DataFrame) -> DataFrame:
-    """By how much each day and event name changes in the daily funnel.
-
-    ``members`` are the counts so far on the days concerned.
-    """
-    changed = member_changes.withColumnRenamed("n", "change")
-    same = reduce(Column.__and__, (F.col(f"m.{c}").eqNullSafe(F.col(f"c.{c}")) for c in _MEMBER_KEYS))
-    known = (members.alias("m").join(changed.alias("c"), same, "left_semi").groupBy(*_MEMBER_KEYS)
-             .agg(F.sum("n").alias("known")))
-    both = (changed.withColumn("known", F.lit(0).cast("bigint")).unionByName(known.withColumn("change", F.lit(0).cast("bigint")))
-            .groupBy(*_MEMBER_KEYS).agg(F.sum("known").alias("known"), F.sum("change").alias("change")))
+def funnel_changes(signed: DataFrame, changed: DataFrame) -> DataFrame:
+    """By how much each day and event name changes in the daily funnel, from ``member_changes``."""
     joined = (F.col("known") + F.col("change") > 0).cast("bigint") - (F.col("known") > 0).cast("bigint")
     zero = F.lit(0).cast("bigint")
-    distinct = both.select("event_date", "event_name", F.when(F.col("kind") == "session", joined).otherwise(zero).alias("sessions"),
-                           F.when(F.col("kind") == "user", joined).otherwise(zero).alias("users"), zero.alias("event_count"))
+    distinct = changed.select("event_date", "event_name", F.when(F.col("kind") == "session", joined).otherwise(zero).alias("sessions"),
+                              F.when(F.col("kind") == "user", joined).otherwise(zero).alias("users"), zero.alias("event_count"))
     events = signed.select(F.to_date("event_ts").alias("event_date"), "event_name", zero.alias("sessions"),
                            zero.alias("users"), F.col("sign").cast("bigint").alias("event_count"))
     return distinct.unionByName(events)
@@ -221,17 +225,19 @@ def merge_events(warehouse: Warehouse, batch: DataFrame, history: DataFrame | No
         return warehouse.table(*name.split("/")).at(known.get(name, 0))
 
     states = table(STATES)
-    changes, few, touched, count = _state_changes(states, batch)
+    changes, few, touched, count = _changes_in(states, batch)
     signed = signed_events(changes).checkpoint()
     days = _keys_of(signed, day_key("event_ts"))
     if known and not days:
         return current
 
     new = signed.where("sign = 1").drop("sign")
-    kept = _only(table(EVENTS).read(schemas.FCT_EVENTS, partitions=days), changes.select("event_id"), "left_anti", few)
-    member_changes, members = _member_changes(signed).checkpoint(), table(MEMBERS)
-    funnel = table(FUNNEL).read(schemas.MART_FUNNEL_DAILY).unionByName(
-        funnel_changes(signed, member_changes, members.read(_MEMBER_SCHEMA, partitions=days)))
+    # Only events with an old state have a silver row to take out.
+    gone = changes.where("old IS NOT NULL").select("event_id")
+    kept = _only(table(EVENTS).read(schemas.FCT_EVENTS, partitions=days), gone, "left_anti", few)
+    members = table(MEMBERS)
+    changed_members = member_changes(signed, members.read(_MEMBER_SCHEMA, partitions=days)).checkpoint()
+    funnel = table(FUNNEL).read(schemas.MART_FUNNEL_DAILY).unionByName(funnel_changes(signed, changed_members))
     products = table(PRODUCTS).read(_PRODUCT_SCHEMA).unionByName(product_changes(signed)).groupBy("product_id").agg(
         *(F.sum(c).alias(c) for c in _PRODUCT_SCHEMA.names[1:])).where("events <> 0")
     # The funnel and the products have a few rows a day and a row a product: they are written whole.
@@ -240,7 +246,7 @@ def merge_events(warehouse: Warehouse, batch: DataFrame, history: DataFrame | No
                              lambda stored: _packed(_merged(_unpacked(stored)))),
         EVENTS: lambda: table(EVENTS).replace_partitions(kept.unionByName(new), days, day_key("event_ts"), EVENT_SORT),
         FUNNEL: lambda: table(FUNNEL).replace(_funnel(funnel)),
-        MEMBERS: lambda: _add(members, member_changes, day_key("event_date"), days, _net_members),
+        MEMBERS: lambda: _add(members, changed_members.select(*_MEMBER_KEYS, F.col("change").alias("n")), day_key("event_date"), days, _net_members),
         PRODUCTS: lambda: table(PRODUCTS).replace(products),
         POPULARITY: lambda: table(POPULARITY).replace(products.drop("events")),
     })

@@ -114,3 +114,13 @@ def test_nulls_are_counted_from_file_footers(spark, scratch):
     assert table.null_counts(["n", "s", "k"]) == {"n": 1, "s": 2, "k": 0}
     table.replace(frame.limit(0))
     assert table.null_counts(["n"]) == {"n": 0}
+
+
+def test_each_row_is_shuffled_once_to_find_changed_states(spark, scratch, bronze_of):
+    warehouse = Warehouse(spark, scratch)
+    event_state.merge_events(warehouse, bronze_of(event("a", 1, 1), event("b", 1, 1)))
+    changes = event_state.state_changes(bronze_of(event("A", 2, 2), event("b", 1, 1), event("c", 1, 1)),
+                                        warehouse.read(*event_state.STATES.split("/")))
+    assert [(row.event_id, row.old is None) for row in changes.orderBy("event_id").collect()] == [("a", False), ("c", True)]
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
