@@ -35,7 +35,8 @@ from stratum.sources.warehouse import Release, Table, Warehouse
 
 PARTITIONS = 32  # of event states, in a new warehouse; one should hold about 100 MB
 MAX_LOADS = 8  # a partition of more loads is folded into one
-BROADCAST_ROWS = 500_000  # ids of a larger batch are shuffled instead
+BROADCAST_ROWS = 500_000  # more ids are shuffled instead
+ROWS_PER_TASK = 100_000  # of a batch and its stored states
 
 STATES, MEMBERS, PRODUCTS = "silver/event_states", "gold/funnel_members", "gold/product_counts"
 EVENTS, FUNNEL, POPULARITY = "silver/fct_events", "gold/mart_funnel_daily", "gold/mart_product_popularity"
@@ -62,11 +63,18 @@ def _supplier(value: str) -> Column:
     return F.when(F.col(value).isNotNull(), F.struct(*silver.EVENT_VERSION, F.col(value).alias("value")))
 
 
-def states_of(events: DataFrame) -> DataFrame:
-    """(event_id, latest, user, session): one state per event of some bronze rows."""
-    rows = events.select(F.lower("event_id").alias("event_id"), _version().alias("latest"),
-                         _supplier("user_id").alias("user"), _supplier("session_id").alias("session"))
-    return _merged(rows)
+def states_of(events: DataFrame, tasks: int | None = None) -> DataFrame:
+    """(event_id, latest, user, session): one state per event of some bronze rows.
+
+    Rows are shuffled as they are: a state may hold the properties three times.
+    """
+    rows = _by_event(events.select(F.lower("event_id").alias("event_id"), *silver.EVENT_VERSION, "user_id", "session_id"), tasks)
+    return _merged(rows.select("event_id", _version().alias("latest"), _supplier("user_id").alias("user"),
+                               _supplier("session_id").alias("session")))
+
+
+def _by_event(rows: DataFrame, tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, "event_id") if tasks else rows.repartition("event_id")
 
 
 def _merged(states: DataFrame) -> DataFrame:
@@ -79,15 +87,15 @@ def _packed(states: DataFrame) -> DataFrame:
         version = F.struct(*(F.col(f"{name}.{c}") for c in silver.EVENT_VERSION))
         return [F.col(f"{name}.value").alias(f"{name}_id"),
                 F.when(F.col(name).isNotNull() & ~version.eqNullSafe(F.col("latest")), version).alias(f"{name}_version")]
-    return states.select("event_id", "latest", *supplier("user"), *supplier("session"))
+    return states.select("event_id", F.col("latest").alias("version"), *supplier("user"), *supplier("session"))
 
 
 def _unpacked(stored: DataFrame) -> DataFrame:
     def supplier(name: str) -> Column:
-        version = F.coalesce(f"{name}_version", "latest")
+        version = F.coalesce(f"{name}_version", "version")
         return F.when(F.col(f"{name}_id").isNotNull(), F.struct(
             *(version[c].alias(c) for c in silver.EVENT_VERSION), F.col(f"{name}_id").alias("value"))).alias(name)
-    return stored.select("event_id", "latest", supplier("user"), supplier("session"))
+    return stored.select("event_id", F.col("version").alias("latest"), supplier("user"), supplier("session"))
 
 
 def events_of(states: DataFrame) -> DataFrame:
@@ -97,7 +105,14 @@ def events_of(states: DataFrame) -> DataFrame:
 
 
 def _partition(count: int) -> Column:
-    return F.concat(F.pmod(F.xxhash64("event_id"), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+    """By the hash that deals rows over tasks, so that a task holds whole partitions or a part of one (``_tasks``)."""
+    return F.concat(F.pmod(F.hash("event_id"), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+
+
+def _has_states(current: Release | None, warehouse: Warehouse) -> bool:
+    """Whether a release has states in these partitions; earlier ones went by another hash, and had no ``version``."""
+    return (current is not None and STATES in current.tables
+            and any(field["name"] == "version" for field in warehouse.table(*STATES.split("/")).manifest()["schema"]["fields"]))
 
 
 def _partition_count(states: Table) -> int:
@@ -106,6 +121,12 @@ def _partition_count(states: Table) -> int:
     return int(entries[0].rsplit("-", 1)[1]) if entries else PARTITIONS
 
 
+def _tasks(rows: int, count: int) -> int:
+    """Enough tasks for so many rows: a divisor or a multiple of the number of partitions."""
+    wanted = 1 + rows // ROWS_PER_TASK
+    return max(n for n in range(1, wanted + 1) if count % n == 0) if wanted < count else count * -(-wanted // count)
+
+
 def _keys_of(rows: DataFrame, key: Column) -> list[str]:
     """Distinct partition keys: bounded by the number of partitions, or by the calendar."""
     return sorted(row[0] for row in rows.select(key).distinct().collect())
@@ -120,34 +141,49 @@ def _only(rows: DataFrame, ids: DataFrame, how: str, few: bool) -> DataFrame:
 
 def _add(table: Table, rows: DataFrame, key: Column, touched: list[str], fold: Callable[[DataFrame], DataFrame]) -> int:
     """Append rows to their partitions, then fold partitions that consist of many loads."""
-    version = table.append(rows, uuid.uuid4().hex, partition_by=key)
+    version = table.append(rows, uuid.uuid4().hex, partition_by=key, in_place=True)
     spread = [value for value, loads in table.at(version).loads_of(touched).items() if loads > MAX_LOADS]
     if not spread:
         return version
     return table.at(version).replace_partitions(fold(table.at(version).read(partitions=spread)), spread, key)
 
 
-def state_changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def state_changes(batch: DataFrame, stored: DataFrame, tasks: int | None = None) -> DataFrame:
     """(event_id, old, latest, user, session): the states that bronze rows change, given the stored states.
 
     Each row is shuffled once, a stored state as it is stored.
     """
-    before = _merged(_unpacked(stored.repartition("event_id")))
+    before = _merged(_unpacked(_by_event(stored, tasks)))
     old = before.select("event_id", F.struct("latest", "user", "session").alias("old"))
     merged = [F.greatest(F.col(c), F.col(f"old.{c}")).alias(c) for c in ("latest", "user", "session")]
-    after = states_of(batch).join(old, "event_id", "left").select("event_id", "old", *merged)
+    after = states_of(batch, tasks).join(old, "event_id", "left").select("event_id", "old", *merged)
     return after.where(~F.struct("latest", "user", "session").eqNullSafe(F.col("old")))
 
 
-def _changes_in(states: Table, batch: DataFrame) -> tuple[DataFrame, bool, list[str], int]:
-    """The changes of a batch, whether they are few, the partitions opened, and their number in all."""
+def _among(stored: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
+    """The stored states that ``ids``, of so many rows, may concern; the others need not be shuffled.
+
+    Of many ids only hashes are compared.  Most events of a batch are new, so
+    few states are left; if they are many, all are returned.
+    """
+    if rows <= BROADCAST_ROWS:
+        return stored.join(F.broadcast(ids.distinct()), "event_id", "left_semi")
+    hashed = F.xxhash64("event_id").alias("hash")
+    known = stored.select(hashed).join(ids.select(hashed), "hash", "left_semi").distinct().checkpoint()
+    if known.count() > BROADCAST_ROWS:
+        return stored
+    return stored.join(F.broadcast(known), F.xxhash64("event_id") == F.col("hash"), "left_semi")
+
+
+def _changes_in(states: Table, batch: DataFrame) -> tuple[DataFrame, list[str], int]:
+    """The changes of a batch, the partitions opened, and their number in all."""
     count, ids = _partition_count(states), batch.select(F.lower("event_id").alias("event_id"))
     sizes = dict(ids.groupBy(_partition(count)).count().collect())
-    few, touched = sum(sizes.values()) <= BROADCAST_ROWS, sorted(sizes)
+    rows, touched = sum(sizes.values()), sorted(sizes)
     stored = states.read(_packed(states_of(batch)).schema, partitions=touched)
-    if few:
-        stored = stored.join(F.broadcast(ids.distinct()), "event_id", "left_semi")
-    return state_changes(batch, stored).checkpoint(), few, touched, count
+    if states.exists():
+        stored = _among(stored, ids, rows)
+    return state_changes(batch, stored, _tasks(rows, count)).checkpoint(), touched, count
 
 
 def signed_events(changes: DataFrame) -> DataFrame:
@@ -167,7 +203,8 @@ def member_changes(signed: DataFrame, members: DataFrame) -> DataFrame:
     changed = (signed.select(F.to_date("event_ts").alias("event_date"), "event_name", F.inline(kinds), zero.alias("known"),
                              F.col("sign").cast("bigint").alias("change")).where("member IS NOT NULL"))
     known = members.select(*_MEMBER_KEYS, F.col("n").alias("known"), zero.alias("change"))
-    return (changed.unionByName(known).groupBy(*_MEMBER_KEYS)
+    # Dealt by ranges of days, as the counts are stored.
+    return (changed.unionByName(known).repartitionByRange(*_MEMBER_KEYS).groupBy(*_MEMBER_KEYS)
             .agg(F.sum("known").alias("known"), F.sum("change").alias("change")).where("change <> 0"))
 
 
@@ -215,7 +252,7 @@ def merge_events(warehouse: Warehouse, batch: DataFrame, history: DataFrame | No
     """
     shared_root(warehouse.spark)
     current = warehouse.release()
-    known = current.tables if current and STATES in current.tables else {}
+    known = current.tables if _has_states(current, warehouse) else {}
     if not known:
         if current and EVENTS in current.tables and history is None:
             raise ValueError("silver events exist without their states; pass all bronze rows as history")
@@ -225,7 +262,7 @@ def merge_events(warehouse: Warehouse, batch: DataFrame, history: DataFrame | No
         return warehouse.table(*name.split("/")).at(known.get(name, 0))
 
     states = table(STATES)
-    changes, few, touched, count = _changes_in(states, batch)
+    changes, touched, count = _changes_in(states, batch)
     signed = signed_events(changes).checkpoint()
     days = _keys_of(signed, day_key("event_ts"))
     if known and not days:
@@ -234,6 +271,7 @@ def merge_events(warehouse: Warehouse, batch: DataFrame, history: DataFrame | No
     new = signed.where("sign = 1").drop("sign")
     # Only events with an old state have a silver row to take out.
     gone = changes.where("old IS NOT NULL").select("event_id")
+    few = gone.count() <= BROADCAST_ROWS
     kept = _only(table(EVENTS).read(schemas.FCT_EVENTS, partitions=days), gone, "left_anti", few)
     members = table(MEMBERS)
     changed_members = member_changes(signed, members.read(_MEMBER_SCHEMA, partitions=days)).checkpoint()
@@ -244,7 +282,8 @@ def merge_events(warehouse: Warehouse, batch: DataFrame, history: DataFrame | No
     versions = _together({
         STATES: lambda: _add(states, _packed(changes), _partition(count), touched,
                              lambda stored: _packed(_merged(_unpacked(stored)))),
-        EVENTS: lambda: table(EVENTS).replace_partitions(kept.unionByName(new), days, day_key("event_ts"), EVENT_SORT),
+        EVENTS: lambda: (table(EVENTS).update_partitions(kept, new, days, day_key("event_ts"), EVENT_SORT) if few else
+                         table(EVENTS).replace_partitions(kept.unionByName(new), days, day_key("event_ts"), EVENT_SORT)),
         FUNNEL: lambda: table(FUNNEL).replace(_funnel(funnel)),
         MEMBERS: lambda: _add(members, changed_members.select(*_MEMBER_KEYS, F.col("change").alias("n")), day_key("event_date"), days, _net_members),
         PRODUCTS: lambda: table(PRODUCTS).replace(products),

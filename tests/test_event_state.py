@@ -9,9 +9,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratum import schemas
 from stratum.plans import event_state, gold, silver
+from stratum.sources import warehouse as warehouse_tables
 from stratum.sources.warehouse import Table, Warehouse
 
 MODELS = (("silver", "fct_events", lambda events: events), ("gold", "mart_funnel_daily", gold.mart_funnel_daily),
@@ -124,3 +126,49 @@ def test_each_row_is_shuffled_once_to_find_changed_states(spark, scratch, bronze
     assert [(row.event_id, row.old is None) for row in changes.orderBy("event_id").collect()] == [("a", False), ("c", True)]
     plan = changes._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_large_batch_shuffles_no_stored_event_that_it_leaves_alone(spark, scratch, bronze_of, monkeypatch):
+    monkeypatch.setattr(event_state, "BROADCAST_ROWS", 2)  # the batch is large, what it changes is little
+    warehouse, known = Warehouse(spark, scratch), [event(f"e{k}", 1 + k % 3, 1) for k in range(60)]
+    event_state.merge_events(warehouse, bronze_of(*known))
+    moved, written = [], Table._write_folder
+
+    def watched(self, rows, partition_by, sort_within, in_place=False):
+        moved.append((self.path.rsplit("/", 1)[1], in_place))
+        return written(self, rows, partition_by, sort_within, in_place)
+
+    found, changes = [], event_state.state_changes
+    monkeypatch.setattr(Table, "_write_folder", watched)
+    monkeypatch.setattr(event_state, "state_changes", lambda batch, stored, tasks: found.append(stored.count()) or changes(batch, stored, tasks))
+    batch = [event("E7", 3, 2), *(event(f"n{k}", 2, 2) for k in range(9))]
+    event_state.merge_events(warehouse, bronze_of(*batch))
+    monkeypatch.undo()
+    assert found == [1]
+    assert {("event_states", True), ("fct_events", True), ("funnel_members", True)} <= set(moved)
+    assert_equals_rebuild(warehouse, bronze_of(*known, *batch))
+
+
+def test_days_updated_often_are_laid_out_anew(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse_tables, "MAX_UPDATES", 2)
+    table, key = Warehouse(spark, scratch).table("silver", "t"), F.col("k")
+    row = lambda n, k: spark.createDataFrame([(n, k)], "n bigint, k string")
+    tags = []
+    for n in range(4):
+        kept = table.read(row(0, "a").schema, partitions=["a"])
+        table.update_partitions(kept, row(n, "a"), ["a"], key, ["n"])
+        tags.append(table.partitions())
+    assert tags == [["1/a"], ["2/a"], ["a"], ["1/a"]]
+    assert rows(table.read()) == [(n, "a") for n in range(4)]
+
+
+def test_states_in_partitions_of_another_hash_need_the_history(spark, scratch, bronze_of):
+    warehouse, early, late = Warehouse(spark, scratch), event("a", 1, 1), event("b", 1, 2)
+    event_state.merge_events(warehouse, bronze_of(early))
+    states = warehouse.table("silver", "event_states")
+    earlier = states.read().withColumnRenamed("version", "latest")
+    warehouse.publish({event_state.STATES: states.replace(earlier)})
+    with pytest.raises(ValueError, match="history"):
+        event_state.merge_events(warehouse, bronze_of(late))
+    event_state.merge_events(warehouse, bronze_of(late), history=bronze_of(early, late))
+    assert_equals_rebuild(warehouse, bronze_of(early, late))
