@@ -95,7 +95,7 @@ def _append(table: Table, rows: DataFrame, batch_id: int, **layout) -> None:
     batches stay below a hundred.  Only batches before this one are folded.
     They are committed, so none of them can come again.
     """
-    table.append(rows, _tag(batch_id), **layout)
+    table.append(rows, _tag(batch_id), in_place=True, **layout)
     size = 1
     while batch_id and batch_id % (size * FOLDED) == 0:
         size *= FOLDED
