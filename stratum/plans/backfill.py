@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratum import schemas
 from stratum.plans.event_state import merge_events
-from stratum.plans.incremental import append_events, write_bronze_events
+from stratum.plans.incremental import append_events
 from stratum.plans.sql_fragments import DECODED_LINES_CTE, FCT_EVENTS_CTE, accepted_lines_select, with_ctes
 from stratum.session import new_run_folder
 from stratum.sources.event_lines import decode_backfill_lines
@@ -47,8 +47,7 @@ def backfill_to_gold_from(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill ``event_lines`` into a warehouse that holds ``event_log``."""
     warehouse = Warehouse(spark, new_run_folder(spark, "backfill"))
     bronze = warehouse.table("bronze", "events")
-    write_bronze_events(event_log(spark, folder), bronze)
-    merge_events(warehouse, bronze.read())
+    merge_events(warehouse, append_events(bronze, event_log(spark, folder), "history"))
     return backfill_to_gold(event_lines(spark, folder), warehouse)
 
 

@@ -120,7 +120,7 @@ def append_events(table: Table, rows: DataFrame, load: str) -> DataFrame:
 
     Appending a load of the same name again replaces what it had appended.
     """
-    table.append(rows, load, partition_by=month_key("event_ts"), sort_within=EVENT_SORT)
+    table.append(rows, load, partition_by=month_key("event_ts"), sort_within=EVENT_SORT, in_place=True)
     return table.read(schemas.EVENT_LOG, tags=[load])
 
 
