@@ -15,7 +15,8 @@ from stratum.session import shared_root
 from stratum.sources.tables import event_log
 
 RECOMMENDATIONS = schema("user_id string, rank int, product_id string, score double")
-PAIRS_PER_BLOCK = 1_000_000  # user-product pairs in one block of the factorization
+PAIRS_PER_BLOCK = 1_000_000  # user-product pairs in one block of users
+PAIRS_PER_PRODUCT_BLOCK = 20_000_000  # a user's factors and best products are shuffled once for each of these blocks
 FEW_KNOWN = 64  # users who know at most so many products are served together
 
 
@@ -41,9 +42,8 @@ def product_recommendations(events: DataFrame, per_user: int = 10, factors: int
     if not size:
         return spark.createDataFrame([], RECOMMENDATIONS)
 
-    blocks = 1 + size // PAIRS_PER_BLOCK
     als = ALS(userCol="user", itemCol="product", ratingCol="rating", implicitPrefs=True, rank=factors, alpha=10.0,
-              numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
+              numUserBlocks=1 + size // PAIRS_PER_BLOCK, numItemBlocks=1 + size // PAIRS_PER_PRODUCT_BLOCK, seed=seed)
     model = als.fit(known.where("views > 0").select("user", "product", F.log1p("views").cast("float").alias("rating")))
 
     # The least FEW_KNOWN * 2^k that is not below the number of known products.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.operators.numbering import numbered
+from stratum.plans import recommendations
 from stratum.plans.recommendations import FEW_KNOWN, product_recommendations, product_recommendations_from
 
 EVENT = "user_id string, event_name string, product_id string"
@@ -66,3 +67,13 @@ def test_no_views_no_recommendations(spark):
 def test_every_viewer_of_the_event_log_is_served_once(spark, folder, request):
     rows = product_recommendations_from(spark, request.getfixturevalue(folder)).collect()
     assert len(rows) == len({(r.user_id, r.rank) for r in rows}) == len({(r.user_id, r.product_id) for r in rows}) > 0
+
+
+def test_more_users_do_not_split_the_products(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAIRS_PER_BLOCK", 100)
+    models, fit = [], recommendations.ALS.fit
+    monkeypatch.setattr(recommendations.ALS, "fit", lambda self, rows: models.append(fit(self, rows)) or models[-1])
+    rows = [(f"u{u}", "product_view", f"p{(u * 7 + k) % 40}") for u in range(80) for k in range(6)]
+    assert product_recommendations(spark.createDataFrame(rows, EVENT)).count() == 800
+    assert models[0].userFactors.rdd.getNumPartitions() == 5
+    assert models[0].itemFactors.rdd.getNumPartitions() == 1
